@@ -97,3 +97,24 @@ def day_window_map(calendar: DataFrame, hi: int, spec: PanelSpec = DEFAULT_SPEC)
 
 def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
+
+
+USABLE_WEEKS_SQL = """
+SELECT min(day) AS lo, max(day) AS hi, CAST(floor((max(day) - min(day) + 1) / 7) - 3 AS INT) AS weeks
+FROM purchase_lines
+"""
+
+WEEK_ANCHOR_DAYS_SQL = """
+WITH b AS (SELECT min(day) AS lo, max(day) AS hi FROM purchase_lines),
+w AS (SELECT CAST(hi - 7 * i AS INT) AS weekOf
+      FROM b, range(0, CAST(floor((hi - lo + 1) / 7) - 3 AS BIGINT)) AS t(i)),
+days AS (SELECT DISTINCT day FROM purchase_lines)
+SELECT weekOf, max(day) AS anchor FROM w JOIN days ON day <= weekOf GROUP BY weekOf
+"""
+
+LAG_WINDOW_CALENDAR_SQL = """
+WITH a AS (""" + WEEK_ANCHOR_DAYS_SQL + """)
+SELECT weekOf, CAST(lag AS INT) AS lag, CAST(anchor - 7 * lag - 6 AS INT) AS window_start,
+       CAST(anchor - 7 * lag AS INT) AS window_end
+FROM a, range(0, 4) AS t(lag)
+"""

@@ -185,3 +185,82 @@ def single_lag_flag(lines: DataFrame, num_lag: int = 1, spec: PanelSpec = DEFAUL
     return (lines.groupBy(spec.entity)
             .agg(F.max(F.when(hit, 1).otherwise(0)).cast("int").alias(name))
             .select(F.col(spec.entity).cast("long"), name))
+
+
+# The basic panel in SQL, straight from its definition: every household in
+# every week, the anchor as the last selling day at or before the week's end,
+# and a flag per lag window.  Used to check the distributed plan above.
+BASIC_PANEL_SQL = """
+WITH b AS (SELECT min(day) AS lo, max(day) AS hi FROM purchase_lines),
+w AS (SELECT CAST(hi - 7 * i AS INT) AS weekOf
+      FROM b, range(0, CAST(floor((hi - lo + 1) / 7) - 3 AS BIGINT)) AS t(i)),
+days AS (SELECT DISTINCT day FROM purchase_lines),
+a AS (SELECT weekOf, max(day) AS anchor FROM w JOIN days ON day <= weekOf GROUP BY weekOf),
+h AS (SELECT household_key, count(basket_id) AS numBaskets FROM purchase_lines GROUP BY household_key),
+t AS (SELECT DISTINCT household_key, day FROM purchase_lines WHERE commodity_desc = 'EGGS'),
+f AS (SELECT t.household_key, a.weekOf,
+        max(CASE WHEN t.day BETWEEN a.anchor - 6 AND a.anchor THEN 1 ELSE 0 END) AS f0,
+        max(CASE WHEN t.day BETWEEN a.anchor - 13 AND a.anchor - 7 THEN 1 ELSE 0 END) AS f1,
+        max(CASE WHEN t.day BETWEEN a.anchor - 20 AND a.anchor - 14 THEN 1 ELSE 0 END) AS f2,
+        max(CASE WHEN t.day BETWEEN a.anchor - 27 AND a.anchor - 21 THEN 1 ELSE 0 END) AS f3
+      FROM t JOIN a ON t.day BETWEEN a.anchor - 27 AND a.anchor GROUP BY 1, 2)
+SELECT h.household_key, h.numBaskets, a.weekOf,
+       CAST(coalesce(f0, 0) AS INT) AS eggPurchase_week0, CAST(coalesce(f1, 0) AS INT) AS eggPurchase_week1,
+       CAST(coalesce(f2, 0) AS INT) AS eggPurchase_week2, CAST(coalesce(f3, 0) AS INT) AS eggPurchase_week3
+FROM h CROSS JOIN a LEFT JOIN f ON f.household_key = h.household_key AND f.weekOf = a.weekOf
+"""
+
+# The enriched panel in SQL: the basic panel joined to per-household
+# demographics (first non-null value in row_seq order) and basket averages.
+ENRICHED_PANEL_SQL = """
+WITH p AS (""" + BASIC_PANEL_SQL + """),
+l AS (SELECT *, CASE WHEN isnan(net_spend_amt) THEN NULL ELSE net_spend_amt END AS spend,
+             CASE WHEN isnan(loy_card_disc) THEN NULL ELSE loy_card_disc END AS disc FROM purchase_lines),
+d AS (SELECT household_key,
+  arg_min(marital_status_code, row_seq) FILTER (WHERE marital_status_code IS NOT NULL) AS marital_status_code,
+  arg_min(age_desc, row_seq) FILTER (WHERE age_desc IS NOT NULL) AS age_desc,
+  arg_min(income_desc, row_seq) FILTER (WHERE income_desc IS NOT NULL) AS income_desc,
+  arg_min(homeowner_desc, row_seq) FILTER (WHERE homeowner_desc IS NOT NULL) AS homeowner_desc,
+  arg_min(hh_comp_desc, row_seq) FILTER (WHERE hh_comp_desc IS NOT NULL) AS hh_comp_desc,
+  arg_min(household_size_desc, row_seq) FILTER (WHERE household_size_desc IS NOT NULL) AS household_size_desc,
+  arg_min(kid_category_desc, row_seq) FILTER (WHERE kid_category_desc IS NOT NULL) AS kid_category_desc
+  FROM l GROUP BY household_key),
+bd AS (SELECT household_key, avg(total) AS avgBasketLoyaltyDiscount FROM (
+         SELECT household_key, basket_id, coalesce(sum(disc), 0) AS total FROM l
+         WHERE basket_id IS NOT NULL GROUP BY 1, 2) GROUP BY 1),
+bs AS (SELECT household_key, avg(total) AS avgSpendAmtPerBasket FROM (
+         SELECT household_key, basket_id, coalesce(sum(spend), 0) AS total FROM l
+         WHERE basket_id IS NOT NULL AND commodity_desc IS DISTINCT FROM 'EGGS' GROUP BY 1, 2) GROUP BY 1)
+SELECT p.household_key, p.numBaskets, p.weekOf, p.eggPurchase_week0, p.eggPurchase_week1,
+       p.eggPurchase_week2, p.eggPurchase_week3, 'Week of ' || CAST(p.weekOf AS VARCHAR) AS week,
+       d.marital_status_code, d.age_desc, d.income_desc, d.homeowner_desc, d.hh_comp_desc,
+       d.household_size_desc, d.kid_category_desc, bd.avgBasketLoyaltyDiscount, bs.avgSpendAmtPerBasket
+FROM p LEFT JOIN d USING (household_key) LEFT JOIN bd USING (household_key) LEFT JOIN bs USING (household_key)
+"""
+
+
+def _with_view(name: str, body: str, sql: str) -> str:
+    head = f"WITH {name} AS ({body})"
+    rest = sql.lstrip()
+    if rest[:5].upper() == "WITH ":
+        return head + ",\n" + rest[5:]
+    if rest.startswith(","):
+        return head + rest
+    return head + "\n" + rest
+
+
+def over_basic_panel(sql: str) -> str:
+    """``sql`` reading a view ``basic_panel``, made self-contained over purchase_lines."""
+    return _with_view("basic_panel", BASIC_PANEL_SQL, sql)
+
+
+def over_enriched_panel(sql: str) -> str:
+    """``sql`` reading a view ``enriched_panel``, made self-contained over purchase_lines."""
+    return _with_view("enriched_panel", ENRICHED_PANEL_SQL, sql)
+
+
+SINGLE_LAG_FLAG_SQL = """
+SELECT household_key,
+       max(CASE WHEN commodity_desc = 'EGGS' AND day BETWEEN hi - 13 AND hi - 7 THEN 1 ELSE 0 END) AS eggPurchase_week1
+FROM purchase_lines, (SELECT max(day) AS hi FROM purchase_lines) AS b GROUP BY household_key
+"""
