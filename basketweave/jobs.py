@@ -348,3 +348,93 @@ def final_forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     formula = training.spec_formula(specs_of(spark, data_dir), FINAL_MODEL)
     return forecast.holdout_evaluation(_basic(spark, data_dir), formula)
+
+
+# Model selection ---------------------------------------------------------------------
+
+NON_DEMOGRAPHIC_TERMS = ("eggPurchase_week2", "eggPurchase_week3", "numBaskets",
+                         "avgBasketLoyaltyDiscount", "avgSpendAmtPerBasket")
+
+
+def stepwise_aic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stepwise AIC over households without demographics, last week's flag forced in."""
+    from basketweave.plans.selection import stepwise_aic as search, trace_frame
+    panel = _enriched(spark, data_dir).where(F.col("marital_status_code").isNull())
+    result = search(panel, SPEC.label, [SPEC.flag(1)], NON_DEMOGRAPHIC_TERMS)
+    return trace_frame(result, spark)
+
+
+def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees fitted on the training households, scoring every test row."""
+    from basketweave.plans.trees import boosted_trees as fit_trees
+    labelled, _ = split_by_entity(_enriched(spark, data_dir), "household_key", 0.7, "42")
+    out = os.path.join(job_dir(spark, "boosted_trees"), "panel")
+    labelled = _write_and_read(labelled, out)
+    return fit_trees(labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test"))
+
+
+def kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel-weighted label average at every distinct (lags, numBaskets) of the panel."""
+    from basketweave.plans.kernel import kernel_regression as fit_kernel
+    return fit_kernel(_basic(spark, data_dir), SPEC.label, SPEC.lag_features, SPEC.count_name,
+                      (0.5, 0.5, 0.5, 50.0))
+
+
+def segmented_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-segment stepwise models against a pooled one, evaluated on the holdout households."""
+    from basketweave.plans.selection import SEGMENTED_DDL, segmented_models
+    labelled, _ = split_by_entity(_enriched(spark, data_dir), "household_key", 0.7, "42")
+    labelled = _write_and_read(labelled, os.path.join(job_dir(spark, "segmented"), "panel"))
+    rows = segmented_models(labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test"),
+                            SPEC.label, [SPEC.flag(1)], NON_DEMOGRAPHIC_TERMS, SPEC.demographics)
+    return spark.createDataFrame(rows, SEGMENTED_DDL)
+
+
+def model_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model-selection study end to end, as (section, metric, value, detail) rows.
+
+    Profiles the enriched panel, fits the one-lag and final models, compares
+    segmented and pooled stepwise models and boosted trees on the holdout
+    households, and summarises the final forecast.
+    """
+    from basketweave.plans.selection import _holdout_metrics, segmented_models
+    from basketweave.plans.trees import boosted_trees as fit_trees
+    out_dir = job_dir(spark, "model_selection")
+    panel = _write_and_read(_enriched(spark, data_dir), os.path.join(out_dir, "panel"))
+    rows: list[tuple] = []
+    for r in panel_stats.class_balance(panel).collect():
+        rows.append(("profile", f"label_{r['label']}_rows", float(r["n"]), None))
+    for r in panel_stats.missing_rates(panel).where(F.col("column") == "marital_status_code").collect():
+        rows.append(("profile", "missing_demographics", float(r["missing_rate"]), r["column"]))
+    labelled, cut = split_by_entity(panel, "household_key", 0.7, "42")
+    labelled = _write_and_read(labelled, os.path.join(out_dir, "split"))
+    train, test = labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test")
+    rows.append(("split", "train_households", float(cut.k), None))
+    rows.append(("split", "test_households", float(cut.n - cut.k), None))
+    specs = specs_of(spark, data_dir)
+    for model_id in ("lag1_only", FINAL_MODEL):
+        formula = training.spec_formula(specs, model_id)
+        if formula is None:
+            continue
+        fit = training.fit_formula(train, formula)
+        n, _, acc, brier = _holdout_metrics(test, fit.terms, SPEC.label)
+        rows += [("logistic", f"{model_id}_aic", fit.aic, formula),
+                 ("logistic", f"{model_id}_holdout_accuracy", acc, None),
+                 ("logistic", f"{model_id}_holdout_brier", brier, None)]
+    for model, segment, n, acc, brier, aic, terms in segmented_models(
+            train, test, SPEC.label, [SPEC.flag(1)], NON_DEMOGRAPHIC_TERMS, SPEC.demographics):
+        rows.append(("selection", f"{model}_{segment}_accuracy", acc, terms))
+        rows.append(("selection", f"{model}_{segment}_test_rows", float(n), None))
+    trees = fit_trees(train, test).join(test.select("household_key", "weekOf", SPEC.label),
+                                        ["household_key", "weekOf"])
+    t = trees.agg(F.avg(((F.col("probability") >= 0.5).cast("int") == F.col(SPEC.label)).cast("double")).alias("a"),
+                  F.avg(F.pow(F.col("probability") - F.col(SPEC.label), 2)).alias("b")).first()
+    rows += [("trees", "holdout_accuracy", t["a"], None), ("trees", "holdout_brier", t["b"], None)]
+    submission = forecast.final_forecast(panel, training.spec_formula(specs, FINAL_MODEL),
+                                         os.path.join(out_dir, "submission"))
+    s = submission.agg(F.count(F.lit(1)).alias("n"), F.min("probability").alias("lo"),
+                       F.avg("probability").alias("mean"), F.max("probability").alias("hi")).first()
+    rows += [("forecast", "households", float(s["n"]), None), ("forecast", "min_probability", s["lo"], None),
+             ("forecast", "mean_probability", s["mean"], None), ("forecast", "max_probability", s["hi"], None)]
+    return spark.createDataFrame([(a, b, None if c is None else float(c), d) for a, b, c, d in rows],
+                                 "section string, metric string, value double, detail string")

@@ -14,8 +14,10 @@ a factor are model parameters and are fetched to the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
@@ -25,6 +27,8 @@ from basketweave.functions.formula import Formula, Term, parse_formula, validate
 from basketweave.operators.scoring import INTERCEPT
 
 MAX_FACTOR_LEVELS = 1000
+# Feature cells per partition when a cell table is persisted for fitting.
+CELLS_PER_PARTITION = 200_000
 
 
 @dataclass
@@ -88,32 +92,79 @@ def design(df: DataFrame, terms: tuple[Term, ...] | list[Term],
     return df.select("*", *[c.alias(f"_x{i}") for i, c in enumerate(cols)]), names, levels
 
 
+def feature_cells(df: DataFrame, label: str, columns) -> DataFrame:
+    """Rows reduced to distinct values of ``columns``: ``_n`` rows and ``_sy`` label sum per cell.
+
+    A frame that is already a cell table (it has ``_n`` and ``_sy``) is
+    merged further on ``columns``.
+    """
+    columns = list(dict.fromkeys(columns))
+    if "_n" in df.columns and "_sy" in df.columns:
+        return df.groupBy(*columns).agg(F.sum("_n").alias("_n"), F.sum("_sy").alias("_sy"))
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(label).cast("double")).alias("_sy"))
+
+
+def persist_sized(df: DataFrame, rows_per_partition: int = CELLS_PER_PARTITION) -> DataFrame:
+    """Persist ``df`` with as many partitions as its row count calls for.
+
+    Iterative fits run one job per iteration over this frame; a small cell
+    table spread over every shuffle partition would pay for empty tasks on
+    each of them.
+    """
+    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = stored.count()
+    wanted = max(1, math.ceil(n / rows_per_partition))
+    if wanted >= stored.rdd.getNumPartitions():
+        return stored
+    packed = stored.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+    packed.count()
+    stored.unpersist()
+    return packed
+
+
 def fit_logistic(df: DataFrame, label: str, terms, levels=None, max_iter: int = 100,
                  tol: float = 1e-10, keep_model: bool = True) -> FittedLogit:
     """Maximum-likelihood logistic regression of ``label`` on ``terms`` with an intercept.
 
-    ``terms`` are :class:`Term` objects or plain numeric column names.
+    ``terms`` are :class:`Term` objects or plain numeric column names.  The
+    complete rows are first reduced to distinct feature cells; the fit is a
+    binomial regression of each cell's label share weighted by its size,
+    which has exactly the per-row likelihood.  The grouped deviance differs
+    from the per-row one by the saturated log-likelihood of the cells, which
+    is added back, so deviance and AIC are those of the per-row model.
+    ``df`` may also be a cell table from :func:`feature_cells`.
     """
     terms = tuple(t if isinstance(t, Term) else Term(t, False) for t in terms)
-    used = [label] + [t.column for t in terms]
-    rows = complete_rows(df.select(*dict.fromkeys(used)), used)
-    framed, names, levels = design(rows, terms, levels)
-    inputs = [f"_x{i}" for i in range(len(names))]
-    label_col = F.col(label).cast("double").alias("_label")
-    if inputs:
-        assembled = VectorAssembler(inputCols=inputs, outputCol="_features").transform(framed)
-    else:
-        from pyspark.ml.functions import array_to_vector
-        assembled = framed.withColumn("_features", array_to_vector(F.array().cast("array<double>")))
-    data = assembled.select(label_col, "_features")
-    glr = GeneralizedLinearRegression(family="binomial", link="logit", regParam=0.0, maxIter=max_iter,
-                                      tol=tol, fitIntercept=True, featuresCol="_features", labelCol="_label")
-    model = glr.fit(data)
-    summary = model.summary
+    columns = list(dict.fromkeys(t.column for t in terms))
+    is_cells = "_n" in df.columns and "_sy" in df.columns
+    source = df if is_cells else complete_rows(df.select(*dict.fromkeys([label] + columns)), [label] + columns)
+    cells = persist_sized(feature_cells(source, label, columns))
+    try:
+        framed, names, levels = design(cells, terms, levels)
+        inputs = [f"_x{i}" for i in range(len(names))]
+        if inputs:
+            assembled = VectorAssembler(inputCols=inputs, outputCol="_features").transform(framed)
+        else:
+            from pyspark.ml.functions import array_to_vector
+            assembled = framed.withColumn("_features", array_to_vector(F.array().cast("array<double>")))
+        data = assembled.select((F.col("_sy") / F.col("_n")).alias("_y"), F.col("_n").cast("double").alias("_w"),
+                                "_features")
+        glr = GeneralizedLinearRegression(family="binomial", link="logit", regParam=0.0, maxIter=max_iter,
+                                          tol=tol, fitIntercept=True, featuresCol="_features", labelCol="_y",
+                                          weightCol="_w")
+        model = glr.fit(data)
+        mu = F.col("_mu")
+        loglik = F.when(F.col("_sy") > 0, F.col("_sy") * F.log(mu)).otherwise(F.lit(0.0)) + F.when(
+            F.col("_w") - F.col("_sy") > 0, (F.col("_w") - F.col("_sy")) * F.log1p(-mu)).otherwise(F.lit(0.0))
+        stats = (model.setPredictionCol("_mu").transform(data.withColumn("_sy", F.col("_y") * F.col("_w")))
+                 .agg(F.sum(loglik).alias("ll"), F.sum("_w").alias("rows")).first())
+    finally:
+        cells.unpersist()
     coef = model.coefficients.toArray().tolist()
     terms_out = [(INTERCEPT, float(model.intercept))] + list(zip(names, [float(c) for c in coef]))
-    return FittedLogit(label, terms_out, float(summary.deviance), float(summary.aic),
-                       int(summary.numInstances), model if keep_model else None)
+    deviance = -2.0 * float(stats["ll"])
+    aic = deviance + 2.0 * len(terms_out)
+    return FittedLogit(label, terms_out, deviance, aic, int(stats["rows"] or 0), model if keep_model else None)
 
 
 def fit_table(fit: FittedLogit, spark) -> DataFrame:
