@@ -438,3 +438,52 @@ def model_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
              ("forecast", "mean_probability", s["mean"], None), ("forecast", "max_probability", s["hi"], None)]
     return spark.createDataFrame([(a, b, None if c is None else float(c), d) for a, b, c, d in rows],
                                  "section string, metric string, value double, detail string")
+
+
+# Streams ----------------------------------------------------------------------------------
+
+LINE_FILES = "purchase_lines*.parquet"
+
+
+def ingest_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line files of ``data_dir`` read as a stream into a clean, deduplicated line table."""
+    from basketweave.streaming import jobs as streams
+    out = job_dir(spark, "ingest")
+    query = streams.start_ingest(streams.line_stream(spark, data_dir, LINE_FILES),
+                                 os.path.join(out, "lines"), os.path.join(out, "checkpoint"))
+    streams.run_until_idle(query)
+    return streams.read_clean_lines(spark, os.path.join(out, "lines"))
+
+
+def daily_target_buyers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day lines, baskets and target households kept current as line files stream in."""
+    from basketweave.streaming import jobs as streams
+    out = job_dir(spark, "daily")
+    for q in streams.start_daily_counts(streams.line_stream(spark, data_dir, LINE_FILES),
+                                        os.path.join(out, "tables"), os.path.join(out, "checkpoint")):
+        streams.run_until_idle(q)
+    return streams.read_daily_counts(spark, os.path.join(out, "tables"))
+
+
+def household_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-household activity kept current as line files stream in."""
+    from basketweave.streaming import jobs as streams
+    out = job_dir(spark, "activity")
+    query = streams.start_household_activity(streams.line_stream(spark, data_dir, LINE_FILES),
+                                             os.path.join(out, "table"), os.path.join(out, "checkpoint"))
+    streams.run_until_idle(query)
+    return streams.read_household_activity(spark, os.path.join(out, "table"))
+
+
+def incremental_panel_refresh(spark: SparkSession, data_dir: str, runs: int = 4) -> DataFrame:
+    """Keep the basic panel current over runs of lines in load order; return it after the last run.
+
+    The last cutoff is run twice to show that repeating a run changes nothing.
+    """
+    from basketweave.plans.refresh import PanelRefresh, load_cutoffs
+    lines = lines_of(spark, data_dir)
+    refresh = PanelRefresh(spark, job_dir(spark, "refresh"))
+    cutoffs = load_cutoffs(lines, runs)
+    for cutoff in cutoffs + cutoffs[-1:]:
+        refresh.run(lines, cutoff)
+    return refresh.panel()
