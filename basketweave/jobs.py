@@ -276,6 +276,11 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.score_histogram(saved_of(spark, data_dir))
 
 
+def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted probability against observed buying rate per saved run and probability decile."""
+    return evaluate.calibration_table(saved_of(spark, data_dir))
+
+
 def false_negative_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = lines_of(spark, data_dir)
     features = (household.household_line_counts(lines)
@@ -288,10 +293,8 @@ def false_negative_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models --------------------------------------------------------------------------------
 
 def _panel_types() -> dict[str, str]:
-    from basketweave.plans.panel import enriched_panel_ddl
-    from pyspark.sql.types import _parse_datatype_string
-    schema = _parse_datatype_string(enriched_panel_ddl())
-    return {f.name: f.dataType.simpleString() for f in schema.fields}
+    from basketweave.plans.panel import enriched_panel_types
+    return enriched_panel_types(SPEC)
 
 
 def validate_model_specs(spark: SparkSession, data_dir: str) -> DataFrame:

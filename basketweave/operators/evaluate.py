@@ -249,3 +249,28 @@ j AS (SELECT vv.variable, lo, (hi - lo) / 30.0 AS w,
 SELECT variable, bin, lo + (bin - 1) * w AS bin_lo, lo + (bin - 1) * w + w AS bin_hi, count(*) AS n
 FROM j GROUP BY variable, bin, lo, w
 """
+
+
+def calibration_table(scored: DataFrame, bins: int = 10, by: str = "run_id") -> DataFrame:
+    """Per run and probability bin of width 1 / ``bins`` over [0, 1]: rows, mean
+    prediction and observed outcome rate, over rows with both present.
+
+    A well calibrated run has mean prediction close to the observed rate in
+    every bin; a probability of exactly 1 falls in the last bin.
+    """
+    rows = scored.where(F.col("predictions").isNotNull() & F.col("target").isNotNull())
+    b = F.least(F.floor(F.col("predictions") * bins) + 1, F.lit(bins)).cast("int")
+    return (rows.groupBy(by, b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("predictions").alias("mean_prediction"),
+                 F.avg("target").alias("observed_rate"))
+            .select(by, "bin", ((F.col("bin") - 1) / F.lit(float(bins))).alias("bin_lo"),
+                    (F.col("bin") / F.lit(float(bins))).alias("bin_hi"), "rows", "mean_prediction", "observed_rate"))
+
+
+CALIBRATION_TABLE_SQL = """
+SELECT run_id, bin, (bin - 1) / 10.0 AS bin_lo, bin / 10.0 AS bin_hi, count(*) AS rows,
+       avg(predictions) AS mean_prediction, avg(target) AS observed_rate
+FROM (SELECT run_id, predictions, target, least(CAST(floor(predictions * 10) AS INT) + 1, 10) AS bin
+      FROM saved_predictions WHERE predictions IS NOT NULL AND target IS NOT NULL)
+GROUP BY run_id, bin
+"""

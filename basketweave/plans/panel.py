@@ -50,6 +50,16 @@ def enriched_panel_ddl(spec: PanelSpec = DEFAULT_SPEC) -> str:
             "avgBasketLoyaltyDiscount double, avgSpendAmtPerBasket double")
 
 
+def enriched_panel_types(spec: PanelSpec = DEFAULT_SPEC) -> dict[str, str]:
+    """Column name -> Spark type of the enriched panel, without needing a session."""
+    types = {spec.entity: "bigint", spec.count_name: "bigint", "weekOf": "int"}
+    types.update({f: "int" for f in spec.flags})
+    types["week"] = "string"
+    types.update({c: "string" for c in spec.demographics})
+    types.update({"avgBasketLoyaltyDiscount": "double", "avgSpendAmtPerBasket": "double"})
+    return types
+
+
 def _line_windows(lines: DataFrame, spec: PanelSpec, lo: int, hi: int, n_weeks: int) -> DataFrame:
     anchors = week_anchor_days(lines, spec, bounds=(lo, hi))
     calendar = day_window_map(lag_window_calendar(anchors, spec), hi, spec)

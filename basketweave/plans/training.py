@@ -156,7 +156,7 @@ def fit_logistic(df: DataFrame, label: str, terms, levels=None, max_iter: int =
         mu = F.col("_mu")
         loglik = F.when(F.col("_sy") > 0, F.col("_sy") * F.log(mu)).otherwise(F.lit(0.0)) + F.when(
             F.col("_w") - F.col("_sy") > 0, (F.col("_w") - F.col("_sy")) * F.log1p(-mu)).otherwise(F.lit(0.0))
-        stats = (model.setPredictionCol("_mu").transform(data.withColumn("_sy", F.col("_y") * F.col("_w")))
+        stats = (model.copy().setPredictionCol("_mu").transform(data.withColumn("_sy", F.col("_y") * F.col("_w")))
                  .agg(F.sum(loglik).alias("ll"), F.sum("_w").alias("rows")).first())
     finally:
         cells.unpersist()
