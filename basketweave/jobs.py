@@ -184,6 +184,15 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_of(lines_of(spark, data_dir))
 
 
+def _basic_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The basic panel written once to the shared folder, for jobs that read it several times."""
+    return _write_and_read(_basic(spark, data_dir), os.path.join(job_dir(spark, job), "panel"))
+
+
+def _enriched_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return _write_and_read(_enriched(spark, data_dir), os.path.join(job_dir(spark, job), "panel"))
+
+
 def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_stats.missing_rates(_enriched(spark, data_dir))
 
@@ -317,7 +326,7 @@ def train_model_from_spec(spark: SparkSession, data_dir: str, model_id: str = FI
     empty = spark.createDataFrame([], "model_id string, term string, estimate double")
     if formula is None:
         return empty
-    panel = _enriched(spark, data_dir)
+    panel = _enriched_table(spark, data_dir, f"train-{model_id}")
     labelled, _ = split_by_entity(panel, "household_key", 0.7, "42")
     try:
         fit = training.fit_formula(labelled.where(F.col("split") == "train"), formula)
@@ -344,13 +353,13 @@ def forecast_and_save(spark: SparkSession, data_dir: str, model_id: str = FINAL_
 
 def final_forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     formula = training.spec_formula(specs_of(spark, data_dir), FINAL_MODEL)
-    return forecast.final_forecast(_basic(spark, data_dir), formula,
+    return forecast.final_forecast(_basic_table(spark, data_dir, "submission-panel"), formula,
                                    os.path.join(job_dir(spark, "submission"), "submission"))
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     formula = training.spec_formula(specs_of(spark, data_dir), FINAL_MODEL)
-    return forecast.holdout_evaluation(_basic(spark, data_dir), formula)
+    return forecast.holdout_evaluation(_basic_table(spark, data_dir, "holdout"), formula)
 
 
 # Model selection ---------------------------------------------------------------------
@@ -370,7 +379,7 @@ def stepwise_aic(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees fitted on the training households, scoring every test row."""
     from basketweave.plans.trees import boosted_trees as fit_trees
-    labelled, _ = split_by_entity(_enriched(spark, data_dir), "household_key", 0.7, "42")
+    labelled, _ = split_by_entity(_enriched_table(spark, data_dir, "boosted_trees-panel"), "household_key", 0.7, "42")
     out = os.path.join(job_dir(spark, "boosted_trees"), "panel")
     labelled = _write_and_read(labelled, out)
     return fit_trees(labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test"))
@@ -386,7 +395,7 @@ def kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def segmented_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-segment stepwise models against a pooled one, evaluated on the holdout households."""
     from basketweave.plans.selection import SEGMENTED_DDL, segmented_models
-    labelled, _ = split_by_entity(_enriched(spark, data_dir), "household_key", 0.7, "42")
+    labelled, _ = split_by_entity(_enriched_table(spark, data_dir, "segmented-panel"), "household_key", 0.7, "42")
     labelled = _write_and_read(labelled, os.path.join(job_dir(spark, "segmented"), "panel"))
     rows = segmented_models(labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test"),
                             SPEC.label, [SPEC.flag(1)], NON_DEMOGRAPHIC_TERMS, SPEC.demographics)

@@ -26,12 +26,34 @@ SELECT household_key, count(basket_id) AS numBaskets FROM purchase_lines GROUP B
 """
 
 
+def first_values(lines: DataFrame, entity: str, order: str, columns) -> DataFrame:
+    """Per entity, each column's value on its first line (smallest ``order``) where it is non-null.
+
+    A string-valued aggregate would force a sort of every line, so the work
+    is split: lines are unpivoted to (entity, column, value) and reduced to
+    the first ``order`` of each distinct value by hash aggregation; the few
+    values left per entity are collected and the earliest taken per column
+    (ties broken on the value).
+    """
+    columns = list(columns)
+    long = lines.select(entity, order, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns]))).where(
+        F.col("v").isNotNull())
+    firsts = long.groupBy(entity, "c", "v").agg(F.min(order).alias("o"))
+    listed = firsts.groupBy(entity).agg(F.collect_list(F.struct("c", "o", "v")).alias("_values"))
+    def named(c):
+        return lambda x: x["c"] == F.lit(c)
+
+    picks = [F.array_min(F.filter("_values", named(c)))["v"].alias(c) for c in columns]
+    return listed.select(entity, *picks)
+
+
 def first_demographics(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Each demographic column separately: its value on the household's first line
     (smallest ``order``) among lines where it is non-null; null when there is none."""
-    firsts = [F.min(F.when(F.col(c).isNotNull(), F.struct(F.col(spec.order).alias("o"), F.col(c).alias("v"))))
-              .getField("v").alias(c) for c in spec.demographics]
-    return (lines.groupBy(spec.entity).agg(*firsts)
+    households = lines.select(spec.entity).distinct()
+    firsts = first_values(lines, spec.entity, spec.order, spec.demographics)
+    return (households.join(firsts, spec.entity, "left")
             .select(F.col(spec.entity).cast("long"), *spec.demographics))
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from basketweave.config import DEFAULT_SPEC, PanelSpec
 from basketweave.functions.columns import is_target, week_label
+from basketweave.operators.household import first_values
 from basketweave.operators.calendar import (
     day_bounds, day_window_map, lag_window_calendar, week_anchor_days, week_count,
 )
@@ -136,15 +137,18 @@ def build_enriched_panel(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Da
     Household columns, computed in the same single pass over the lines:
 
     * each demographic column: its value on the household's first line (in
-      ``order``) among lines where it is non-null; ties broken on the value;
+      ``order``) among lines where it is non-null; ties broken on the value
+      (see :func:`basketweave.operators.household.first_values`);
     * avgBasketLoyaltyDiscount: mean over the household's baskets of the
       basket's summed loyalty discount (0 for a basket whose discounts are all
       missing); null without baskets;
     * avgSpendAmtPerBasket: the same over spend on non-target lines, baskets
       with only target lines dropping out.
 
-    Lines are first reduced to one row per (household, basket), then to one
-    row per household, then expanded to weeks.
+    Lines are reduced to one row per (household, basket), then to one row per
+    household, all by hash aggregation; the first demographic values come
+    from a second, column-pruned scan and are joined at household grain;
+    then the rows are expanded to weeks.
     """
     lo, hi = day_bounds(lines, spec)
     n_weeks = week_count(lo, hi, spec)
@@ -154,23 +158,20 @@ def build_enriched_panel(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Da
     primary = F.col("primary")
     non_target = ~is_target(F.col(spec.item), spec.target)
     basket = F.col(spec.basket)
-    first_values = [
-        F.min(F.when(primary & F.col(c).isNotNull(), F.struct(F.col(spec.order).alias("o"), F.col(c).alias("v"))))
-        .alias(f"_first_{c}") for c in spec.demographics]
     baskets = joined.groupBy(spec.entity, spec.basket).agg(
         F.count(F.when(primary, basket)).alias("_lines"),
         F.coalesce(F.sum(F.when(primary, F.col("loy_card_disc"))), F.lit(0.0)).alias("_disc"),
         F.coalesce(F.sum(F.when(primary & non_target, F.col("net_spend_amt"))), F.lit(0.0)).alias("_spend"),
         F.count(F.when(primary & non_target, F.lit(1))).alias("_non_target_lines"),
-        *first_values,
         *_mask_aggregates(spec, n_weeks))
     has_basket = basket.isNotNull()
     households = baskets.groupBy(spec.entity).agg(
         F.sum("_lines").alias(spec.count_name),
         F.avg(F.when(has_basket, F.col("_disc"))).alias("avgBasketLoyaltyDiscount"),
         F.avg(F.when(has_basket & (F.col("_non_target_lines") > 0), F.col("_spend"))).alias("avgSpendAmtPerBasket"),
-        *[F.min(f"_first_{c}").getField("v").alias(c) for c in spec.demographics],
         *_mask_aggregates(spec, n_weeks, source="baskets"))
+    firsts = first_values(lines, spec.entity, spec.order, spec.demographics)
+    households = households.join(firsts, spec.entity, "left")
     keep = [spec.entity, spec.count_name, *spec.demographics, "avgBasketLoyaltyDiscount", "avgSpendAmtPerBasket"]
     panel = _expand_weeks(households, spec, hi, n_weeks, keep)
     return panel.select(

@@ -144,7 +144,7 @@ class PanelRefresh:
             empty = self.spark.createDataFrame([], basic_panel_ddl(self.spec)).withColumn("bucket", F.lit(0))
             empty.write.mode("overwrite").partitionBy("bucket").parquet(panel_path)
         elif full:
-            (self._rows(run, hi, n_weeks, anchors).withColumn("bucket", self._bucket())
+            (self._rows(run, hi, n_weeks, anchors).withColumn("bucket", self._bucket()).repartition("bucket")
              .write.mode("overwrite").partitionBy("bucket").parquet(panel_path))
         else:
             touched_households = (self._read("increments", "counts", f"run={run}").select(self.spec.entity)
@@ -154,7 +154,7 @@ class PanelRefresh:
             kept = (self.spark.read.parquet(panel_path).join(F.broadcast(buckets), "bucket")
                     .join(touched_households, self.spec.entity, "left_anti"))
             merged = updated.unionByName(kept.select(*updated.columns)).checkpoint()
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(panel_path))
         self.spark.createDataFrame([(run, cutoff, signature)], "run int, cutoff bigint, calendar string") \
             .write.mode("append").parquet(self._path("log"))
