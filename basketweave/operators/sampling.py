@@ -103,3 +103,13 @@ def _split_sql() -> str:
 
 
 SPLIT_PANEL_AND_SAVE_SQL = _split_sql()
+
+
+def keep_entities(df: DataFrame, keys: DataFrame, key: str = "household_key") -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys`` (a left semi join; ``keys`` may repeat)."""
+    return df.join(keys.select(key), key, "left_semi")
+
+
+def drop_entities(df: DataFrame, keys: DataFrame, key: str = "household_key") -> DataFrame:
+    """Rows of ``df`` whose key is not in ``keys`` (a left anti join)."""
+    return df.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_anti")

@@ -41,3 +41,12 @@ def test_tiny_and_empty_samples(spark):
     df = spark.createDataFrame([(1,)], "household_key long")
     assert sample_cut(df, "household_key", 0.4, "42").k == 0
     assert sample_households(df, "household_key", 1.0, "42").count() == 1
+
+
+def test_keep_and_drop_entities_partition_the_rows(spark):
+    from basketweave.operators.sampling import drop_entities, keep_entities
+    df = spark.createDataFrame([(k % 7, k) for k in range(50)], "household_key long, v long")
+    keys = spark.createDataFrame([(1,), (1,), (3,), (None,)], "household_key long")
+    kept, dropped = keep_entities(df, keys), drop_entities(df, keys)
+    assert kept.count() + dropped.count() == 50
+    assert {r[0] for r in kept.select("household_key").distinct().collect()} == {1, 3}
