@@ -92,16 +92,18 @@ def product_log_rank(lines: DataFrame) -> DataFrame:
     """Products ranked 1..n by falling frequency, ties by product id, with ln(rank).
 
     A global row_number would put every product in one task.  Instead the
-    small table of distinct frequencies gives each frequency the number of
-    products ranked above it, and the rank inside a frequency comes from a
-    window partitioned by that frequency.
+    small table of distinct frequencies (at most sqrt(2N) rows for N lines)
+    gives each frequency the number of products ranked above it, and the
+    rank inside a frequency comes from a window partitioned by that
+    frequency.  The join strategy for the offsets is left to adaptive
+    execution.
     """
     dens = product_density(lines)
     per_freq = dens.groupBy("frequency").agg(F.count(F.lit(1)).alias("n"))
     above = Window.orderBy(F.desc("frequency")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_freq.select("frequency", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("offset"))
     within = Window.partitionBy("frequency").orderBy("product_id")
-    ranked = (dens.join(F.broadcast(offsets), "frequency")
+    ranked = (dens.join(offsets, "frequency")
               .withColumn("rank", (F.col("offset") + F.row_number().over(within)).cast("long")))
     return ranked.select("product_id", "frequency", "density", "rank",
                          F.log(F.col("rank").cast("double")).alias("logRank"))
