@@ -30,7 +30,7 @@ class StepwiseResult:
 
 
 def stepwise_aic(df: DataFrame, label: str, forced, optional, max_steps: int = 100,
-                 parallelism: int = 4) -> StepwiseResult:
+                 parallelism: int = 8) -> StepwiseResult:
     """Add or drop one optional term at a time while AIC falls; ``forced`` terms always stay.
 
     Each step fits every single-term move from the current model and takes
@@ -49,7 +49,7 @@ def stepwise_aic(df: DataFrame, label: str, forced, optional, max_steps: int = 1
             key = frozenset(terms)
             if key not in cache:
                 ordered = tuple(t for t in forced + optional if t in key)
-                cache[key] = fit_logistic(rows, label, ordered, levels, keep_model=False)
+                cache[key] = fit_logistic(rows, label, ordered, levels, keep_model=False, regroup=False)
             return cache[key]
 
         current = forced
@@ -68,7 +68,8 @@ def stepwise_aic(df: DataFrame, label: str, forced, optional, max_steps: int = 1
                 action, term, current = moves[i]
                 best = fits[i]
                 trace.append((step, action, term.column, best.aic))
-        final = fit_logistic(rows, label, tuple(t for t in forced + optional if t in current), levels)
+        final = fit_logistic(rows, label, tuple(t for t in forced + optional if t in current), levels,
+                             regroup=False)
         return StepwiseResult(trace, current, final, levels)
     finally:
         rows.unpersist()
@@ -97,7 +98,7 @@ def _holdout_metrics(test: DataFrame, terms, label: str, rule: float = 0.5):
 
 def segmented_models(train: DataFrame, test: DataFrame, label: str, forced, numeric_optional,
                      factor_optional, presence: str = "marital_status_code", rule: float = 0.5,
-                     parallelism: int = 4) -> list[tuple]:
+                     parallelism: int = 8) -> list[tuple]:
     """Stepwise models per demographic segment against one pooled model, on holdout rows.
 
     Households with demographics get a search that may also add the

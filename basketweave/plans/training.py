@@ -123,7 +123,7 @@ def persist_sized(df: DataFrame, rows_per_partition: int = CELLS_PER_PARTITION)
 
 
 def fit_logistic(df: DataFrame, label: str, terms, levels=None, max_iter: int = 100,
-                 tol: float = 1e-10, keep_model: bool = True) -> FittedLogit:
+                 tol: float = 1e-10, keep_model: bool = True, regroup: bool = True) -> FittedLogit:
     """Maximum-likelihood logistic regression of ``label`` on ``terms`` with an intercept.
 
     ``terms`` are :class:`Term` objects or plain numeric column names.  The
@@ -132,13 +132,16 @@ def fit_logistic(df: DataFrame, label: str, terms, levels=None, max_iter: int =
     which has exactly the per-row likelihood.  The grouped deviance differs
     from the per-row one by the saturated log-likelihood of the cells, which
     is added back, so deviance and AIC are those of the per-row model.
-    ``df`` may also be a cell table from :func:`feature_cells`.
+    ``df`` may also be a cell table from :func:`feature_cells`; with
+    ``regroup=False`` such a table, already persisted by the caller, is
+    fitted as it is (finer cells give the same likelihood).
     """
     terms = tuple(t if isinstance(t, Term) else Term(t, False) for t in terms)
     columns = list(dict.fromkeys(t.column for t in terms))
     is_cells = "_n" in df.columns and "_sy" in df.columns
     source = df if is_cells else complete_rows(df.select(*dict.fromkeys([label] + columns)), [label] + columns)
-    cells = persist_sized(feature_cells(source, label, columns))
+    reuse = is_cells and not regroup
+    cells = df if reuse else persist_sized(feature_cells(source, label, columns))
     try:
         framed, names, levels = design(cells, terms, levels)
         inputs = [f"_x{i}" for i in range(len(names))]
@@ -159,7 +162,8 @@ def fit_logistic(df: DataFrame, label: str, terms, levels=None, max_iter: int =
         stats = (model.copy().setPredictionCol("_mu").transform(data.withColumn("_sy", F.col("_y") * F.col("_w")))
                  .agg(F.sum(loglik).alias("ll"), F.sum("_w").alias("rows")).first())
     finally:
-        cells.unpersist()
+        if not reuse:
+            cells.unpersist()
     coef = model.coefficients.toArray().tolist()
     terms_out = [(INTERCEPT, float(model.intercept))] + list(zip(names, [float(c) for c in coef]))
     deviance = -2.0 * float(stats["ll"])
