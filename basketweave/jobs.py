@@ -499,3 +499,16 @@ def incremental_panel_refresh(spark: SparkSession, data_dir: str, runs: int = 4)
     for cutoff in cutoffs + cutoffs[-1:]:
         refresh.run(lines, cutoff)
     return refresh.panel()
+
+
+def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Households, rows and label rate on each side of the 70/30 household split."""
+    from basketweave.operators.sampling import split_label_balance as balance
+    labelled, _ = split_by_entity(_basic_table(spark, data_dir, "balance"), "household_key", 0.7, "42")
+    return balance(labelled)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final formula's one-week-ahead forecast checked against the latest observed week."""
+    formula = training.spec_formula(specs_of(spark, data_dir), FINAL_MODEL)
+    return forecast.forecast_backtest(_basic_table(spark, data_dir, "backtest"), formula)

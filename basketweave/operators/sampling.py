@@ -113,3 +113,24 @@ def keep_entities(df: DataFrame, keys: DataFrame, key: str = "household_key") ->
 def drop_entities(df: DataFrame, keys: DataFrame, key: str = "household_key") -> DataFrame:
     """Rows of ``df`` whose key is not in ``keys`` (a left anti join)."""
     return df.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+
+
+def split_label_balance(labelled: DataFrame, label: str = "eggPurchase_week0",
+                        key: str = "household_key") -> DataFrame:
+    """Per split side: households, rows, rows with label 1 and their share.
+
+    A household split of a rare label can leave one side with few positives;
+    this shows how even the sides are.
+    """
+    return (labelled.groupBy("split").agg(
+        F.count_distinct(key).alias("households"), F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col(label) == 1, 1)).alias("positives"))
+        .select("split", "households", "rows", "positives",
+                F.try_divide(F.col("positives").cast("double"), F.col("rows").cast("double")).alias("rate")))
+
+
+SPLIT_LABEL_BALANCE_SQL = ("WITH s AS (" + SPLIT_PANEL_AND_SAVE_SQL + ")\n"
+                           "SELECT split, count(DISTINCT household_key) AS households, count(*) AS rows, "
+                           "count(*) FILTER (WHERE eggPurchase_week0 = 1) AS positives, "
+                           "(count(*) FILTER (WHERE eggPurchase_week0 = 1))::DOUBLE / count(*) AS rate "
+                           "FROM s GROUP BY split")

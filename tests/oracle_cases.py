@@ -40,6 +40,7 @@ CASES = {
     "panel_consistency_check": (jobs.panel_consistency_check, panel_stats.PANEL_CONSISTENCY_CHECK_SQL),
     "sample_households": (jobs.sample_households, sampling.SAMPLE_HOUSEHOLDS_SQL),
     "split_panel_and_save": (jobs.split_panel_and_save, sampling.SPLIT_PANEL_AND_SAVE_SQL),
+    "split_label_balance": (jobs.split_label_balance, sampling.SPLIT_LABEL_BALANCE_SQL),
     "threshold_classes": (jobs.threshold_classes, evaluate.THRESHOLD_CLASSES_SQL),
     "false_negatives": (jobs.false_negatives, evaluate.FALSE_NEGATIVES_SQL),
     "accuracy": (jobs.accuracy, evaluate.ACCURACY_SQL),

@@ -113,3 +113,27 @@ def test_boosted_trees_beat_the_mean(spark, sf_dir):
               F.avg((F.col("eggPurchase_week0") == 0).cast("double")).alias("zeros")).first()
     assert s["acc"] >= s["zeros"] - 0.01
     assert s["brier"] < s["base"]
+
+
+def test_forecast_backtest_matches_a_hand_computation(spark, small_dir):
+    from basketweave.operators.sampling import split_by_entity
+    from basketweave.plans.forecast import forecast_backtest
+    formula = "eggPurchase_week0 ~ eggPurchase_week1 + eggPurchase_week2 + eggPurchase_week3 + numBaskets"
+    panel = jobs._basic(spark, small_dir).cache()
+    got = forecast_backtest(panel, formula).first()
+    latest = panel.agg(F.max("weekOf")).first()[0]
+    labelled, _ = split_by_entity(panel, "household_key", 0.7, "42")
+    pdf = labelled.toPandas()
+    hist = pdf[pdf.weekOf < latest]
+    train = hist[hist.split == "train"]
+    X = np.column_stack([np.ones(len(train))] + [train[c].astype(float) for c in FEATURES])
+    b, _ = newton(X, train.eggPurchase_week0.astype(float).values)
+    before = hist[(hist.split == "test") & (hist.weekOf == latest - 7)].set_index("household_key")
+    after = pdf[pdf.weekOf == latest].set_index("household_key").eggPurchase_week0.astype(float)
+    x = np.column_stack([np.ones(len(before)), before.eggPurchase_week0, before.eggPurchase_week1,
+                         before.eggPurchase_week2, before.numBaskets]).astype(float)
+    p = 1 / (1 + np.exp(-x @ b))
+    y = after.loc[before.index].values
+    assert got["households"] == len(before)
+    assert got["brier"] == pytest.approx(np.mean((p - y) ** 2), rel=1e-8)
+    assert got["accuracy"] == pytest.approx(np.mean((p >= 0.5) == (y == 1)))
