@@ -88,23 +88,46 @@ FROM purchase_lines WHERE department IS NOT NULL GROUP BY department
 """
 
 
+def ordinal_rank(df: DataFrame, order, name: str = "rank") -> DataFrame:
+    """Add ``name`` = 1..n in the total order ``order`` without a single-task window.
+
+    Rows are range-partitioned and sorted on ``order`` (Spark samples the
+    keys to pick the ranges), so partition i holds the i-th slice of the
+    order.  Each row's position inside its partition comes from
+    ``monotonically_increasing_id`` (partition index in the high bits, row
+    number in the low bits); the frame is checkpointed so the positions are
+    fixed, and each partition's offset is the number of rows in the
+    partitions before it (one count per partition).  ``order`` must be a
+    total order (break ties explicitly) for ranks to be reproducible.
+    """
+    from basketweave.session import shared_dir
+    shared_dir(df.sparkSession)
+    order = list(order)
+    tagged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright("_id", 33))
+              .withColumn("_pos", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
+              .checkpoint())
+    counts = sorted((r["_part"], r["count"]) for r in tagged.groupBy("_part").count().collect())
+    offsets, running = [], 0
+    for part, count in counts:
+        offsets.append((part, running))
+        running += count
+    table = df.sparkSession.createDataFrame(offsets, "_part long, _offset long")
+    return (tagged.join(F.broadcast(table), "_part")
+            .withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("long"))
+            .drop("_id", "_part", "_pos", "_offset"))
+
+
 def product_log_rank(lines: DataFrame) -> DataFrame:
     """Products ranked 1..n by falling frequency, ties by product id, with ln(rank).
 
-    A global row_number would put every product in one task.  Instead the
-    small table of distinct frequencies (at most sqrt(2N) rows for N lines)
-    gives each frequency the number of products ranked above it, and the
-    rank inside a frequency comes from a window partitioned by that
-    frequency.  The join strategy for the offsets is left to adaptive
-    execution.
+    The rank is an ordinal rank over the whole product table computed by
+    :func:`ordinal_rank`, so a long tail of products sharing one frequency
+    is spread over many tasks.  The broadcast offset table has one row per
+    partition.
     """
-    dens = product_density(lines)
-    per_freq = dens.groupBy("frequency").agg(F.count(F.lit(1)).alias("n"))
-    above = Window.orderBy(F.desc("frequency")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_freq.select("frequency", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("frequency").orderBy("product_id")
-    ranked = (dens.join(offsets, "frequency")
-              .withColumn("rank", (F.col("offset") + F.row_number().over(within)).cast("long")))
+    ranked = ordinal_rank(product_density(lines), [F.desc("frequency"), F.asc("product_id")])
     return ranked.select("product_id", "frequency", "density", "rank",
                          F.log(F.col("rank").cast("double")).alias("logRank"))
 

@@ -91,3 +91,13 @@ def test_heavy_products_with_tight_summary_against_brute_force(spark):
     assert 1 in top
     for p, f in top.items():
         assert exact[p] - eps * 3000 <= f <= exact[p]
+
+
+def test_ordinal_rank_matches_sorting_with_a_hot_tie_group(spark):
+    from basketweave.operators.profile import ordinal_rank
+    # Made-up frequencies: most items share frequency 1, a few are frequent.
+    rows = [(i, 1 if i % 10 else 50 + i % 7) for i in range(5000)]
+    df = spark.createDataFrame(rows, "product_id long, frequency long").repartition(6)
+    got = {r["product_id"]: r["rank"] for r in ordinal_rank(df, [F.desc("frequency"), F.asc("product_id")]).collect()}
+    want = {p: k + 1 for k, (p, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == want
