@@ -9,10 +9,13 @@ State, all under one folder on shared storage:
 * ``increments/{counts,targets,days}/run=N`` — what run N added: per
   household its lines with a basket id, its distinct target days, and the
   distinct days with any line.  Rewriting a run's increment is idempotent.
+* ``snapshots/{counts,targets,days}/run=N`` — the state folded up to run N,
+  written every ``compact_every`` runs so that a run reads one snapshot and
+  the few increments after it instead of every increment ever written.
 * ``panel`` — the panel table, partitioned into household buckets.
-* ``log/run=N`` — the committed runs: cutoff and the calendar (weeks and
-  anchors) the panel was built with; ``started/run=N`` marks a run whose
-  panel write began.
+* ``log`` — the committed runs: cutoff, the calendar (weeks and anchors)
+  the panel was built with, and the snapshot in force; ``started`` marks
+  runs whose panel write began.
 
 A run rebuilds the whole panel from the (compact) state when the calendar
 moved — the largest day changed, the first day changed, or a day that had
@@ -44,8 +47,10 @@ class PanelRefresh:
     """Incremental maintenance of a basic panel table under ``state_dir``."""
 
     def __init__(self, spark: SparkSession, state_dir: str, spec: PanelSpec = DEFAULT_SPEC,
-                 buckets: int = PANEL_BUCKETS):
+                 buckets: int = PANEL_BUCKETS, compact_every: int = 16):
         self.spark, self.dir, self.spec, self.buckets = spark, state_dir, spec, buckets
+        self.compact_every = compact_every
+        self.snapshot = 0
 
     # paths and small tables -----------------------------------------------------
     def _path(self, *parts: str) -> str:
@@ -74,8 +79,31 @@ class PanelRefresh:
 
     # state ----------------------------------------------------------------------
     def _state(self, kind: str, upto: int) -> DataFrame | None:
+        """State of one kind up to run ``upto``: the snapshot in force plus later increments."""
         df = self._read("increments", kind)
-        return None if df is None else df.where(F.col("run") <= upto).drop("run")
+        parts = [] if df is None else [df.where((F.col("run") > self.snapshot) & (F.col("run") <= upto)).drop("run")]
+        if self.snapshot:
+            parts.append(self.spark.read.parquet(self._path("snapshots", kind, f"run={self.snapshot}")))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def _compact(self, run: int) -> int:
+        """Fold the state up to ``run`` into a snapshot; return the snapshot run now in force."""
+        if run - self.snapshot < self.compact_every:
+            return self.snapshot
+        s = self.spec
+        folded = {
+            "counts": self._state("counts", run).groupBy(s.entity).agg(F.sum("n").alias("n")),
+            "targets": self._state("targets", run).distinct(),
+            "days": self._state("days", run).distinct(),
+        }
+        for kind, df in folded.items():
+            df.write.mode("overwrite").parquet(self._path("snapshots", kind, f"run={run}"))
+        return run
 
     def _write_increments(self, new: DataFrame, run: int) -> None:
         s = self.spec
@@ -128,6 +156,7 @@ class PanelRefresh:
         loaded = F.unix_micros(F.col("loaded_at").cast("timestamp"))
         entries = self.log()
         previous = entries[-1] if entries else None
+        self.snapshot = (previous or {}).get("snapshot") or 0
         if previous is not None and cutoff <= previous["cutoff"]:
             return {"run": previous["run"], "action": "none"}
         run = 1 if previous is None else previous["run"] + 1
@@ -156,8 +185,11 @@ class PanelRefresh:
             merged = updated.unionByName(kept.select(*updated.columns)).checkpoint()
             (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(panel_path))
-        self.spark.createDataFrame([(run, cutoff, signature)], "run int, cutoff bigint, calendar string") \
+        snapshot = self._compact(run)
+        self.spark.createDataFrame([(run, cutoff, signature, snapshot)],
+                                   "run int, cutoff bigint, calendar string, snapshot int") \
             .write.mode("append").parquet(self._path("log"))
+        self.snapshot = snapshot
         return {"run": run, "action": "rebuild" if full else "merge"}
 
     def panel(self) -> DataFrame:

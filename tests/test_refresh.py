@@ -51,3 +51,13 @@ def test_a_run_stopped_before_its_log_entry_is_redone_cleanly(spark, small_dir,
     assert refresh.last_cutoff() == cutoffs[0]
     assert refresh.run(lines, cutoffs[1])["action"] == "rebuild"
     assert canonical(refresh.panel().toPandas()) == canonical(build_basic_panel(lines).toPandas())
+
+
+def test_compacted_state_gives_the_same_panel(spark, small_dir, scratch_dir):
+    lines = jobs.lines_of(spark, small_dir).cache()
+    refresh = PanelRefresh(spark, scratch_dir, buckets=4, compact_every=2)
+    cutoffs = load_cutoffs(lines, 5)
+    for c in cutoffs:
+        refresh.run(lines, c)
+    assert [e["snapshot"] for e in refresh.log()] == [0, 2, 2, 4, 4]
+    assert canonical(refresh.panel().toPandas()) == canonical(build_basic_panel(lines).toPandas())
