@@ -31,14 +31,13 @@ def approx_dataset_cardinalities(lines: DataFrame, spec: PanelSpec = DEFAULT_SPE
 
 def _misra_gries(k: int):
     def summarize(batches):
-        counts: dict = {}
+        s = None
         for pdf in batches:
             vc = pdf["item"].value_counts()
-            for item, c in zip(vc.index.tolist(), vc.tolist()):
-                counts[item] = counts.get(item, 0) + int(c)
-        if not counts:
+            s = vc if s is None else s.add(vc, fill_value=0)
+        if s is None or s.empty:
             return
-        s = pd.Series(counts, dtype="int64")
+        s = s.astype("int64")
         if len(s) > k:
             cut = int(s.nlargest(k + 1).iloc[-1])
             s = s[s > cut] - cut

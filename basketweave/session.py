@@ -42,7 +42,10 @@ def shared_dir(spark: SparkSession) -> str:
     one, because a machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
-    found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if named and not sc.getCheckpointDir():
+        sc.setCheckpointDir(named)
+    found = named or sc.getCheckpointDir()
     if found:
         if found.startswith("file:"):
             found = found[len("file:"):]
