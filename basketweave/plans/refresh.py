@@ -13,9 +13,9 @@ State, all under one folder on shared storage:
   written every ``compact_every`` runs so that a run reads one snapshot and
   the few increments after it instead of every increment ever written.
 * ``panel`` — the panel table, partitioned into household buckets.
-* ``log`` — the committed runs: cutoff, the calendar (weeks and anchors)
-  the panel was built with, and the snapshot in force; ``started`` marks
-  runs whose panel write began.
+* ``log`` — one row when a run's panel write begins ('started') and one when
+  it is committed, with the cutoff, the calendar (weeks and anchors) the
+  panel was built with and the snapshot in force.
 
 A run rebuilds the whole panel from the (compact) state when the calendar
 moved — the largest day changed, the first day changed, or a day that had
@@ -62,20 +62,23 @@ class PanelRefresh:
         except AnalysisException:
             return None
 
-    def log(self) -> list[dict]:
-        """Committed runs in order: run, cutoff, calendar."""
+    def _entries(self) -> list[dict]:
         df = self._read("log")
-        if df is None:
-            return []
-        return sorted((r.asDict() for r in df.collect()), key=lambda r: r["run"])
+        return [] if df is None else [r.asDict() for r in df.collect()]
+
+    def log(self, entries: list[dict] | None = None) -> list[dict]:
+        """Committed runs in order: run, cutoff, calendar, snapshot."""
+        entries = self._entries() if entries is None else entries
+        return sorted((e for e in entries if e["status"] == "committed"), key=lambda e: e["run"])
 
     def last_cutoff(self):
         entries = self.log()
         return entries[-1]["cutoff"] if entries else None
 
-    def _started(self, run: int) -> bool:
-        df = self._read("started")
-        return df is not None and df.where(F.col("run") == run).limit(1).count() > 0
+    def _append_log(self, run: int, status: str, cutoff, signature, snapshot) -> None:
+        self.spark.createDataFrame([(run, status, cutoff, signature, snapshot)],
+                                   "run int, status string, cutoff bigint, calendar string, snapshot int") \
+            .write.mode("append").parquet(self._path("log"))
 
     # state ----------------------------------------------------------------------
     def _state(self, kind: str, upto: int) -> DataFrame | None:
@@ -106,12 +109,18 @@ class PanelRefresh:
         return run
 
     def _write_increments(self, new: DataFrame, run: int) -> None:
+        """Write the run's three increments from one pass over its new lines."""
         s = self.spec
-        counts = new.groupBy(s.entity).agg(F.count(s.basket).alias("n"))
-        targets = new.where(is_target(F.col(s.item), s.target)).select(s.entity, s.day).distinct()
-        days = new.select(s.day).distinct()
-        for kind, df in (("counts", counts), ("targets", targets), ("days", days)):
-            df.write.mode("overwrite").parquet(self._path("increments", kind, f"run={run}"))
+        from pyspark import StorageLevel
+        fresh = new.select(s.entity, s.basket, s.day, s.item).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts = fresh.groupBy(s.entity).agg(F.count(s.basket).alias("n"))
+            targets = fresh.where(is_target(F.col(s.item), s.target)).select(s.entity, s.day).distinct()
+            days = fresh.select(s.day).distinct()
+            for kind, df in (("counts", counts), ("targets", targets), ("days", days)):
+                df.write.mode("overwrite").parquet(self._path("increments", kind, f"run={run}"))
+        finally:
+            fresh.unpersist()
 
     def _calendar(self, run: int):
         days = self._state("days", run)
@@ -154,7 +163,8 @@ class PanelRefresh:
         """
         cutoff = to_micros(cutoff)
         loaded = F.unix_micros(F.col("loaded_at").cast("timestamp"))
-        entries = self.log()
+        everything = self._entries()
+        entries = self.log(everything)
         previous = entries[-1] if entries else None
         self.snapshot = (previous or {}).get("snapshot") or 0
         if previous is not None and cutoff <= previous["cutoff"]:
@@ -165,9 +175,10 @@ class PanelRefresh:
             new = new.where(loaded >= F.lit(previous["cutoff"]))
         self._write_increments(new, run)
         lo, hi, n_weeks, anchors, signature = self._calendar(run)
-        full = (previous is None or previous["calendar"] != signature or self._started(run)
+        started_before = any(e["run"] == run and e["status"] == "started" for e in everything)
+        full = (previous is None or previous["calendar"] != signature or started_before
                 or self._read("panel") is None)
-        self.spark.createDataFrame([(run,)], "run int").write.mode("append").parquet(self._path("started"))
+        self._append_log(run, "started", cutoff, signature, self.snapshot)
         panel_path = self._path("panel")
         if n_weeks <= 0:
             empty = self.spark.createDataFrame([], basic_panel_ddl(self.spec)).withColumn("bucket", F.lit(0))
@@ -186,9 +197,7 @@ class PanelRefresh:
             (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(panel_path))
         snapshot = self._compact(run)
-        self.spark.createDataFrame([(run, cutoff, signature, snapshot)],
-                                   "run int, cutoff bigint, calendar string, snapshot int") \
-            .write.mode("append").parquet(self._path("log"))
+        self._append_log(run, "committed", cutoff, signature, snapshot)
         self.snapshot = snapshot
         return {"run": run, "action": "rebuild" if full else "merge"}
 

@@ -46,7 +46,8 @@ def test_a_run_stopped_before_its_log_entry_is_redone_cleanly(spark, small_dir,
     refresh.run(lines, cutoffs[1])
     # Drop the last log entry, as if the job stopped just before committing it.
     import pyarrow.parquet as pq
-    entries = [p for p in glob.glob(os.path.join(scratch_dir, "log", "*.parquet")) if pq.read_table(p).num_rows]
+    entries = [p for p in glob.glob(os.path.join(scratch_dir, "log", "*.parquet"))
+               if pq.read_table(p).num_rows and pq.read_table(p).column("status")[0].as_py() == "committed"]
     os.remove(max(entries, key=lambda p: pq.read_table(p).column("run")[0].as_py()))
     assert refresh.last_cutoff() == cutoffs[0]
     assert refresh.run(lines, cutoffs[1])["action"] == "rebuild"
