@@ -36,18 +36,22 @@ HOLDOUT_RUN = "holdout_lags_baskets"
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase lines of the folder under the declared schema."""
     return read_lines(spark, os.path.join(data_dir, "purchase_lines.parquet"))
 
 
 def saved_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved prediction files of earlier runs."""
     return read_saved_predictions(spark, os.path.join(data_dir, "saved_predictions.parquet"))
 
 
 def specs_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored model formulas."""
     return read_model_specs(spark, os.path.join(data_dir, "model_specs.parquet"))
 
 
 def terms_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored model coefficients."""
     return read_model_terms(spark, os.path.join(data_dir, "model_terms.parquet"))
 
 
@@ -117,60 +121,74 @@ def build_enriched_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household, its lines that carry a basket id (numBaskets: lines, not distinct baskets)."""
     return household.household_line_counts(lines_of(spark, data_dir))
 
 
 def first_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household, the first non-null value of each demographic column in file order."""
     return household.first_demographics(lines_of(spark, data_dir))
 
 
 def avg_basket_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household, the mean over its baskets of the basket's summed loyalty discount."""
     return household.avg_basket_discount(lines_of(spark, data_dir))
 
 
 def avg_nontarget_basket_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household, the mean over its baskets of spend on everything but the target."""
     return household.avg_nontarget_basket_spend(lines_of(spark, data_dir))
 
 
 def demographic_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household, whether any of its lines carries a marital status code."""
     return household.demographic_segments(lines_of(spark, data_dir))
 
 
 # Profiles -----------------------------------------------------------------------
 
 def transaction_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw-line profile as (metric, value) rows: sizes, cardinalities, top product share."""
     return profile.transaction_profile_summary(lines_of(spark, data_dir))
 
 
 def dataset_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line count and exact distinct households, baskets and products."""
     return profile.dataset_cardinalities(lines_of(spark, data_dir))
 
 
 def lines_per_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per distinct basket, to one decimal (half to even)."""
     return profile.lines_per_basket(lines_of(spark, data_dir))
 
 
 def baskets_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct baskets on each day with sales, the series behind the baskets-over-time plot."""
     return profile.baskets_per_day(lines_of(spark, data_dir))
 
 
 def product_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's line count and its share of all product lines."""
     return profile.product_density(lines_of(spark, data_dir))
 
 
 def department_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's line count and its share of lines with a department."""
     return profile.department_share(lines_of(spark, data_dir))
 
 
 def product_log_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by falling frequency with the natural log of the rank."""
     return profile.product_log_rank(lines_of(spark, data_dir))
 
 
 def approx_dataset_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact line count with HyperLogLog++ estimates of the distinct counts, for very large tables."""
     return sketches.approx_dataset_cardinalities(lines_of(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent products from one pass of mergeable summaries, within 0.1% of the lines."""
     return sketches.approx_top_products(lines_of(spark, data_dir))
 
 
@@ -194,38 +212,47 @@ def _enriched_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
 
 
 def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values in each column of the enriched panel."""
     return panel_stats.missing_rates(_enriched(spark, data_dir))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows per label value: how rare weekly target buyers are."""
     return panel_stats.class_balance(_basic(spark, data_dir))
 
 
 def lag_label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last week's flag against this week's label, zero cells included."""
     return panel_stats.lag_label_crosstab(_basic(spark, data_dir))
 
 
 def lag_transition_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of buying this week given the flag one, two or three weeks earlier."""
     return panel_stats.lag_transition_rates(_basic(spark, data_dir))
 
 
 def weekly_target_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per panel week, households, buyers and their share."""
     return panel_stats.weekly_target_rate(_basic(spark, data_dir))
 
 
 def latest_week_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel rows of the most recent week, the base of every forecast."""
     return panel_stats.latest_week_rows(_basic(spark, data_dir))
 
 
 def shift_lags_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest week's rows with flags moved back one week, as next week's features."""
     return panel_stats.shift_lags(panel_stats.latest_week_rows(_basic(spark, data_dir)))
 
 
 def factor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Levels of each demographic factor, its baseline and the coefficient name of every other level."""
     return panel_stats.factor_levels(_enriched(spark, data_dir), SPEC.demographics)
 
 
 def panel_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks on a freshly built panel: size, unique keys, 0/1 flags, lag shift, constant counts."""
     lines = lines_of(spark, data_dir)
     lo, hi = day_bounds(lines)
     panel = _write_and_read(basic_of(lines), os.path.join(job_dir(spark, "checked_panel"), "panel"))
@@ -236,6 +263,7 @@ def panel_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # Split ----------------------------------------------------------------------------
 
 def sample_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact, repeatable 70% household sample behind the split."""
     return sample_of(lines_of(spark, data_dir), "household_key", 0.7, "42")
 
 
@@ -253,35 +281,43 @@ def split_panel_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
 # Saved predictions ------------------------------------------------------------------
 
 def threshold_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved probabilities turned into classes at 0.5, a tie counting as 1."""
     return evaluate.threshold_classes(saved_of(spark, data_dir))
 
 
 def false_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved rows predicted not to buy that did buy."""
     return evaluate.false_negatives(saved_of(spark, data_dir))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved run's accuracy at 0.5, a missing prediction counting as wrong."""
     return evaluate.accuracy(saved_of(spark, data_dir))
 
 
 def brier_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved run's Brier score, null when any row lacks a probability or outcome."""
     return evaluate.brier_score(saved_of(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved run's four confusion counts at 0.5."""
     return evaluate.confusion_matrix(saved_of(spark, data_dir))
 
 
 def segment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved run's accuracy for households with and without demographics, and overall."""
     segments = household.demographic_segments(lines_of(spark, data_dir))
     return evaluate.segment_accuracy(saved_of(spark, data_dir), segments)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of every pair of saved runs on the rows they share."""
     return evaluate.compare_models(saved_of(spark, data_dir))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved run's probabilities in 30 equal-width bins."""
     return evaluate.score_histogram(saved_of(spark, data_dir))
 
 
@@ -291,6 +327,7 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def false_negative_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of score, line count and basket averages over one run's missed buyers."""
     lines = lines_of(spark, data_dir)
     features = (household.household_line_counts(lines)
                 .join(household.avg_basket_discount(lines), "household_key")
@@ -307,10 +344,12 @@ def _panel_types() -> dict[str, str]:
 
 
 def validate_model_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored formula checked against the enriched panel's columns before training."""
     return validate_specs_frame(specs_of(spark, data_dir), _panel_types())
 
 
 def score_panel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enriched panel row scored with every stored model in one pass."""
     return score_all(_enriched(spark, data_dir), collect_terms(terms_of(spark, data_dir)))
 
 
@@ -340,24 +379,28 @@ def _model_terms(spark: SparkSession, data_dir: str, model_id: str):
 
 
 def score_and_save(spark: SparkSession, data_dir: str, model_id: str = FINAL_MODEL) -> DataFrame:
+    """Every enriched panel row scored with a stored model; household, score and label written."""
     terms = _model_terms(spark, data_dir, model_id)
     return forecast.score_and_save(_enriched(spark, data_dir), terms,
                                    os.path.join(job_dir(spark, "scores"), "predictions"))
 
 
 def forecast_and_save(spark: SparkSession, data_dir: str, model_id: str = FINAL_MODEL) -> DataFrame:
+    """Next week's forecast per household from the latest week with a stored model, written."""
     terms = _model_terms(spark, data_dir, model_id)
     return forecast.forecast_and_save(_enriched(spark, data_dir), terms,
                                       os.path.join(job_dir(spark, "forecast"), "predictions"))
 
 
 def final_forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final formula fitted on training households; next week's probability for all, written."""
     formula = training.spec_formula(specs_of(spark, data_dir), FINAL_MODEL)
     return forecast.final_forecast(_basic_table(spark, data_dir, "submission-panel"), formula,
                                    os.path.join(job_dir(spark, "submission"), "submission"))
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final formula fitted on training households; accuracy and Brier score on the test rows."""
     formula = training.spec_formula(specs_of(spark, data_dir), FINAL_MODEL)
     return forecast.holdout_evaluation(_basic_table(spark, data_dir, "holdout"), formula)
 
