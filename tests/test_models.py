@@ -80,6 +80,15 @@ def test_stepwise_keeps_forced_term_and_lowers_aic(panel):
     assert Term("eggPurchase_week1", False) in result.terms
     assert result.trace[0][1] == "start"
     assert result.fit.aic == pytest.approx(aics[-1], rel=1e-9)
+    # A local minimum: no single add or drop from the result lowers AIC further.
+    optional = ["eggPurchase_week2", "eggPurchase_week3", "numBaskets", "avgBasketLoyaltyDiscount",
+                "avgSpendAmtPerBasket"]
+    chosen = [t.column for t in result.terms]
+    scope = ["eggPurchase_week0", "eggPurchase_week1"] + optional
+    complete = training.complete_rows(rows.select(*scope), scope)
+    for c in optional:
+        moved = [x for x in chosen if x != c] if c in chosen else chosen + [c]
+        assert training.fit_logistic(complete, "eggPurchase_week0", moved).aic >= result.fit.aic - 1e-7
 
 
 def test_kernel_regression_matches_brute_force(spark):
