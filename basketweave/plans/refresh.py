@@ -13,9 +13,9 @@ State, all under one folder on shared storage:
   written every ``compact_every`` runs so that a run reads one snapshot and
   the few increments after it instead of every increment ever written.
 * ``panel`` — the panel table, partitioned into household buckets.
-* ``log`` — one row when a run's panel write begins ('started') and one when
-  it is committed, with the cutoff, the calendar (weeks and anchors) the
-  panel was built with and the snapshot in force.
+* ``log`` — one row per committed run: cutoff, the calendar (weeks and
+  anchors) the panel was built with, and the snapshot in force.  A run
+  whose increments exist without a log row was stopped part way.
 
 A run rebuilds the whole panel from the (compact) state when the calendar
 moved — the largest day changed, the first day changed, or a day that had
@@ -37,7 +37,7 @@ from pyspark.sql.utils import AnalysisException
 
 from basketweave.config import DEFAULT_SPEC, PanelSpec
 from basketweave.functions.columns import is_target
-from basketweave.operators.calendar import day_window_map, lag_window_calendar, week_anchor_days, week_count
+from basketweave.operators.calendar import day_window_map, lag_window_calendar, week_count
 from basketweave.plans.panel import BROADCAST_CALENDAR_ROWS, _expand_weeks, _mask_aggregates, basic_panel_ddl
 
 PANEL_BUCKETS = 64
@@ -69,15 +69,15 @@ class PanelRefresh:
     def log(self, entries: list[dict] | None = None) -> list[dict]:
         """Committed runs in order: run, cutoff, calendar, snapshot."""
         entries = self._entries() if entries is None else entries
-        return sorted((e for e in entries if e["status"] == "committed"), key=lambda e: e["run"])
+        return sorted(entries, key=lambda e: e["run"])
 
     def last_cutoff(self):
         entries = self.log()
         return entries[-1]["cutoff"] if entries else None
 
-    def _append_log(self, run: int, status: str, cutoff, signature, snapshot) -> None:
-        self.spark.createDataFrame([(run, status, cutoff, signature, snapshot)],
-                                   "run int, status string, cutoff bigint, calendar string, snapshot int") \
+    def _append_log(self, run: int, cutoff, signature, snapshot) -> None:
+        self.spark.createDataFrame([(run, cutoff, signature, snapshot)],
+                                   "run int, cutoff bigint, calendar string, snapshot int") \
             .write.mode("append").parquet(self._path("log"))
 
     # state ----------------------------------------------------------------------
@@ -123,13 +123,25 @@ class PanelRefresh:
             fresh.unpersist()
 
     def _calendar(self, run: int):
-        days = self._state("days", run)
-        b = days.agg(F.min(self.spec.day).alias("lo"), F.max(self.spec.day).alias("hi")).first()
-        lo, hi = b["lo"], b["hi"]
-        n_weeks = week_count(lo, hi, self.spec)
-        anchors = week_anchor_days(days, self.spec, bounds=(lo, hi)) if n_weeks > 0 else None
-        listed = [] if anchors is None else sorted(tuple(r) for r in anchors.collect())
-        return lo, hi, n_weeks, anchors, json.dumps({"lo": lo, "hi": hi, "anchors": listed})
+        """Bounds, week count and anchors from the distinct selling days so far.
+
+        The days are at most one per day of the time span, so they are fetched
+        in one job and the calendar (one row per week) is built from them.
+        """
+        s = self.spec
+        days = sorted(r[0] for r in self._state("days", run).distinct().collect())
+        lo, hi = (days[0], days[-1]) if days else (None, None)
+        n_weeks = week_count(lo, hi, s)
+        listed = []
+        if n_weeks > 0:
+            i = len(days) - 1
+            for w in range(n_weeks):
+                week_of = hi - s.period * w
+                while days[i] > week_of:
+                    i -= 1
+                listed.append((week_of, days[i]))
+        anchors = (self.spark.createDataFrame(listed, "weekOf int, anchor int") if n_weeks > 0 else None)
+        return lo, hi, n_weeks, anchors, json.dumps({"lo": lo, "hi": hi, "anchors": sorted(listed)})
 
     def _rows(self, run: int, hi: int, n_weeks: int, anchors: DataFrame,
               only: DataFrame | None = None) -> DataFrame:
@@ -163,8 +175,7 @@ class PanelRefresh:
         """
         cutoff = to_micros(cutoff)
         loaded = F.unix_micros(F.col("loaded_at").cast("timestamp"))
-        everything = self._entries()
-        entries = self.log(everything)
+        entries = self.log()
         previous = entries[-1] if entries else None
         self.snapshot = (previous or {}).get("snapshot") or 0
         if previous is not None and cutoff <= previous["cutoff"]:
@@ -173,12 +184,13 @@ class PanelRefresh:
         new = lines.where(loaded < F.lit(cutoff))
         if previous is not None:
             new = new.where(loaded >= F.lit(previous["cutoff"]))
+        # Increments of this run already on disk mean an earlier attempt stopped
+        # after starting it, possibly while writing the panel: rebuild in full.
+        started_before = self._read("increments", "counts", f"run={run}") is not None
         self._write_increments(new, run)
         lo, hi, n_weeks, anchors, signature = self._calendar(run)
-        started_before = any(e["run"] == run and e["status"] == "started" for e in everything)
         full = (previous is None or previous["calendar"] != signature or started_before
                 or self._read("panel") is None)
-        self._append_log(run, "started", cutoff, signature, self.snapshot)
         panel_path = self._path("panel")
         if n_weeks <= 0:
             empty = self.spark.createDataFrame([], basic_panel_ddl(self.spec)).withColumn("bucket", F.lit(0))
@@ -197,7 +209,7 @@ class PanelRefresh:
             (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(panel_path))
         snapshot = self._compact(run)
-        self._append_log(run, "committed", cutoff, signature, snapshot)
+        self._append_log(run, cutoff, signature, snapshot)
         self.snapshot = snapshot
         return {"run": run, "action": "rebuild" if full else "merge"}
 

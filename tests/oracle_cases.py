@@ -1,4 +1,4 @@
-"""Pairs of (job, reference SQL) compared against DuckDB over the same tables."""
+"""Pairs of (job, SQL definition of its result) compared in DuckDB over the same tables."""
 
 from basketweave import jobs
 from basketweave.functions.formula import validate_model_specs_sql

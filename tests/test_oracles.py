@@ -17,7 +17,7 @@ def odd_duck(odd_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, small_dir, small_duck, name):
+def test_job_matches_its_sql_definition(spark, small_dir, small_duck, name):
     job, sql = CASES[name]
     got = job(spark, small_dir).toPandas()
     want = small_duck.execute(sql).df()
@@ -26,7 +26,7 @@ def test_job_matches_reference_sql(spark, small_dir, small_duck, name):
 
 
 @pytest.mark.parametrize("name", sorted(set(CASES) - SLOW))
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_duck, name):
+def test_job_matches_its_sql_definition_on_odd_rows(spark, odd_dir, odd_duck, name):
     job, sql = CASES[name]
     got = job(spark, odd_dir).toPandas()
     want = odd_duck.execute(sql).df()
