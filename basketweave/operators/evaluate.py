@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from basketweave.functions.columns import threshold_class
 
 RULE = 0.5
+# Pairwise comparison pivots one column per run; beyond this many runs compare a chosen subset.
+MAX_COMPARED_RUNS = 50
 
 
 def _correct(p: Column, y: Column, rule: float) -> Column:
@@ -138,7 +140,9 @@ def compare_models(scored: DataFrame, rule: float = RULE) -> DataFrame:
     correctness column per run, then one aggregate counts every pair.  The run
     list (a handful of saved files) is fetched to the driver to name the pairs.
     """
-    runs = sorted(r[0] for r in scored.select("run_id").distinct().collect())
+    runs = sorted(r[0] for r in scored.select("run_id").distinct().limit(MAX_COMPARED_RUNS + 1).collect())
+    if len(runs) > MAX_COMPARED_RUNS:
+        raise ValueError(f"more than {MAX_COMPARED_RUNS} runs to compare; filter the runs first")
     spark = scored.sparkSession
     if len(runs) < 2:
         return spark.createDataFrame([], "run_a string, run_b string, rows bigint, accuracy_a double, "
