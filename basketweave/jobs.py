@@ -69,10 +69,9 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_target_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with isEggPurchase = 1 when its commodity is exactly the target."""
-    from basketweave.functions.columns import target_flag
-    lines = lines_of(spark, data_dir)
-    return lines.select("row_seq", "household_key", "day",
-                        target_flag(F.col(SPEC.item), SPEC.target).alias("isEggPurchase"))
+    from basketweave.sources.lines import flag_target
+    flagged = flag_target(lines_of(spark, data_dir), SPEC.item, SPEC.target, "isEggPurchase")
+    return flagged.select("row_seq", "household_key", "day", "isEggPurchase")
 
 
 def filter_day_range(spark: SparkSession, data_dir: str) -> DataFrame:

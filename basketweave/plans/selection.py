@@ -13,7 +13,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,10 +78,6 @@ def trace_frame(result: StepwiseResult, spark) -> DataFrame:
     return spark.createDataFrame(result.trace, "step int, action string, term string, aic double")
 
 
-def has_demographics(presence: str = "marital_status_code"):
-    return F.col(presence).isNotNull()
-
-
 def _holdout_metrics(test: DataFrame, terms, label: str, rule: float = 0.5):
     """(rows, accuracy, Brier score) of coefficients ``terms`` on ``test``."""
     from basketweave.functions.columns import threshold_class

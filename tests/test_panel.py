@@ -77,3 +77,10 @@ def test_lag_k_equals_label_k_weeks_earlier_where_anchors_align(spark, small_dir
     joined = panel.join(earlier, ["household_key", "weekOf", "anchor"])
     assert joined.count() > 0
     assert joined.where(F.col(f"eggPurchase_week{k}") != F.col("then")).count() == 0
+
+
+def test_named_week_and_latest_week_agree(spark):
+    from basketweave.operators.panel_stats import latest_week_rows, rows_of_week
+    panel = build_basic_panel(make_lines(spark, NINE_ROWS))
+    assert sorted(latest_week_rows(panel).collect()) == sorted(rows_of_week(panel, 36).collect())
+    assert rows_of_week(panel, 29).count() == 3 and rows_of_week(panel, 30).count() == 0

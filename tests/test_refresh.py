@@ -61,3 +61,20 @@ def test_compacted_state_gives_the_same_panel(spark, small_dir, scratch_dir):
         refresh.run(lines, c)
     assert [e["snapshot"] for e in refresh.log()] == [0, 2, 2, 4, 4]
     assert canonical(refresh.panel().toPandas()) == canonical(build_basic_panel(lines).toPandas())
+
+
+def test_a_late_line_on_a_known_day_is_merged_into_its_bucket(spark, scratch_dir):
+    import datetime as dt
+    from basketweave.plans.refresh import to_micros
+    from tests.fixtures import NINE_ROWS, T0, make_lines
+    # Made-up late line: household 2 buys the target on day 36, which already has sales.
+    rows = NINE_ROWS + [(10, 2, 22, 36, "EGGS", 2.0, 0.0, None)]
+    lines = make_lines(spark, rows)
+    first = to_micros((T0 + dt.timedelta(days=36, minutes=9, seconds=30)).replace(tzinfo=dt.timezone.utc))
+    last = to_micros((T0 + dt.timedelta(days=37)).replace(tzinfo=dt.timezone.utc))
+    refresh = PanelRefresh(spark, scratch_dir, buckets=4)
+    assert refresh.run(lines, first)["action"] == "rebuild"
+    assert canonical(refresh.panel().toPandas()) == canonical(
+        build_basic_panel(make_lines(spark, NINE_ROWS)).toPandas())
+    assert refresh.run(lines, last)["action"] == "merge"
+    assert canonical(refresh.panel().toPandas()) == canonical(build_basic_panel(lines).toPandas())
