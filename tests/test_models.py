@@ -146,3 +146,27 @@ def test_forecast_backtest_matches_a_hand_computation(spark, small_dir):
     assert got["households"] == len(before)
     assert got["brier"] == pytest.approx(np.mean((p - y) ** 2), rel=1e-8)
     assert got["accuracy"] == pytest.approx(np.mean((p >= 0.5) == (y == 1)))
+
+
+@pytest.mark.parametrize("model_id,fits", [("lags_baskets", True), ("demo_small", True),
+                                           ("spaced_lags", True), ("unknown_column", False), ("no_label", False)])
+def test_train_model_from_spec(spark, small_dir, model_id, fits):
+    table = jobs.train_model_from_spec(spark, small_dir, model_id).collect()
+    if not fits:
+        assert table == []
+        return
+    terms = [r["term"] for r in table]
+    assert "(Intercept)" in terms and len(set(terms)) == len(terms) and {r["model_id"] for r in table} == {model_id}
+    if model_id == "demo_small":
+        assert any(t.startswith("marital_status_code=") for t in terms)
+        assert any(t.startswith("income_desc=") for t in terms)
+    if model_id == "spaced_lags":
+        assert set(terms) == {"(Intercept)", "eggPurchase_week1", "eggPurchase_week2", "eggPurchase_week3"}
+
+
+def test_validate_model_specs_flags_the_broken_specs(spark, small_dir):
+    got = {r["model_id"]: (r["label"], r["n_terms"], r["valid"]) for r in jobs.validate_model_specs(spark, small_dir).collect()}
+    assert got["no_label"][0] is None and not got["no_label"][2]
+    assert not got["unknown_column"][2]
+    assert got["spaced_lags"] == ("eggPurchase_week0", 3, True)
+    assert got["demo_full"][2] and got["demo_full"][1] == 13
