@@ -106,24 +106,33 @@ def segmented_models(train: DataFrame, test: DataFrame, label: str, forced, nume
     seg = F.col(presence).isNotNull()
     numeric = [Term(c, False) for c in numeric_optional]
     factors = [Term(c, True) for c in factor_optional]
+    searches = [("with_demographics", train.where(seg), numeric + factors),
+                ("without_demographics", train.where(~seg), numeric),
+                ("pooled", train, numeric)]
+    # The three searches are independent; they run side by side as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(searches)) as pool:
+        results = list(pool.map(lambda s: stepwise_aic(s[1], label, forced, s[2], parallelism=parallelism),
+                                searches))
+    found = dict(zip([name for name, _, _ in searches], results))
+
+    def described(result):
+        return " + ".join(t.column if not t.factor else f"factor({t.column})" for t in result.terms)
+
     out = []
     weighted_correct, weighted_rows, brier_sum = 0, 0, 0.0
-    for name, cond, optional in (("with_demographics", seg, numeric + factors),
-                                 ("without_demographics", ~seg, numeric)):
-        tr, te = train.where(cond), test.where(cond)
-        result = stepwise_aic(tr, label, forced, optional, parallelism=parallelism)
-        rows, correct, acc, brier = _holdout_metrics(te, result.fit.terms, label, rule)
-        out.append(("segmented", name, rows, acc, brier, result.fit.aic,
-                    " + ".join(t.column if not t.factor else f"factor({t.column})" for t in result.terms)))
+    for name, cond in (("with_demographics", seg), ("without_demographics", ~seg)):
+        result = found[name]
+        rows, correct, acc, brier = _holdout_metrics(test.where(cond), result.fit.terms, label, rule)
+        out.append(("segmented", name, rows, acc, brier, result.fit.aic, described(result)))
         weighted_correct += correct or 0
         weighted_rows += rows or 0
         brier_sum += (brier or 0.0) * (rows or 0)
     out.append(("segmented", "all", weighted_rows,
                 None if not weighted_rows else weighted_correct / weighted_rows,
                 None if not weighted_rows else brier_sum / weighted_rows, None, None))
-    pooled = stepwise_aic(train, label, forced, numeric, parallelism=parallelism)
+    pooled = found["pooled"]
     rows, correct, acc, brier = _holdout_metrics(test, pooled.fit.terms, label, rule)
-    out.append(("pooled", "all", rows, acc, brier, pooled.fit.aic, " + ".join(t.column for t in pooled.terms)))
+    out.append(("pooled", "all", rows, acc, brier, pooled.fit.aic, described(pooled)))
     return out
 
 
