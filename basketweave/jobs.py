@@ -466,30 +466,49 @@ def model_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.append(("split", "train_households", float(cut.k), None))
     rows.append(("split", "test_households", float(cut.n - cut.k), None))
     specs = specs_of(spark, data_dir)
-    for model_id in ("lag1_only", FINAL_MODEL):
-        formula = training.spec_formula(specs, model_id)
-        if formula is None:
-            continue
-        fit = training.fit_formula(train, formula)
-        n, _, acc, brier = _holdout_metrics(test, fit.terms, SPEC.label)
-        rows += [("logistic", f"{model_id}_aic", fit.aic, formula),
-                 ("logistic", f"{model_id}_holdout_accuracy", acc, None),
-                 ("logistic", f"{model_id}_holdout_brier", brier, None)]
-    for model, segment, n, acc, brier, aic, terms in segmented_models(
-            train, test, SPEC.label, [SPEC.flag(1)], NON_DEMOGRAPHIC_TERMS, SPEC.demographics):
-        rows.append(("selection", f"{model}_{segment}_accuracy", acc, terms))
-        rows.append(("selection", f"{model}_{segment}_test_rows", float(n), None))
-    trees = fit_trees(train, test).join(test.select("household_key", "weekOf", SPEC.label),
-                                        ["household_key", "weekOf"])
-    t = trees.agg(F.avg(((F.col("probability") >= 0.5).cast("int") == F.col(SPEC.label)).cast("double")).alias("a"),
-                  F.avg(F.pow(F.col("probability") - F.col(SPEC.label), 2)).alias("b")).first()
-    rows += [("trees", "holdout_accuracy", t["a"], None), ("trees", "holdout_brier", t["b"], None)]
-    submission = forecast.final_forecast(panel, training.spec_formula(specs, FINAL_MODEL),
-                                         os.path.join(out_dir, "submission"))
-    s = submission.agg(F.count(F.lit(1)).alias("n"), F.min("probability").alias("lo"),
-                       F.avg("probability").alias("mean"), F.max("probability").alias("hi")).first()
-    rows += [("forecast", "households", float(s["n"]), None), ("forecast", "min_probability", s["lo"], None),
-             ("forecast", "mean_probability", s["mean"], None), ("forecast", "max_probability", s["hi"], None)]
+    final_formula = training.spec_formula(specs, FINAL_MODEL)
+
+    def logistic_section():
+        out = []
+        for model_id in ("lag1_only", FINAL_MODEL):
+            formula = training.spec_formula(specs, model_id)
+            if formula is None:
+                continue
+            fit = training.fit_formula(train, formula)
+            n, _, acc, brier = _holdout_metrics(test, fit.terms, SPEC.label)
+            out += [("logistic", f"{model_id}_aic", fit.aic, formula),
+                    ("logistic", f"{model_id}_holdout_accuracy", acc, None),
+                    ("logistic", f"{model_id}_holdout_brier", brier, None)]
+        return out
+
+    def selection_section():
+        out = []
+        for model, segment, n, acc, brier, aic, terms in segmented_models(
+                train, test, SPEC.label, [SPEC.flag(1)], NON_DEMOGRAPHIC_TERMS, SPEC.demographics):
+            out.append(("selection", f"{model}_{segment}_accuracy", acc, terms))
+            out.append(("selection", f"{model}_{segment}_test_rows", float(n), None))
+        return out
+
+    def trees_section():
+        trees = fit_trees(train, test).join(test.select("household_key", "weekOf", SPEC.label),
+                                            ["household_key", "weekOf"])
+        hit = ((F.col("probability") >= 0.5).cast("int") == F.col(SPEC.label)).cast("double")
+        t = trees.agg(F.avg(hit).alias("a"), F.avg(F.pow(F.col("probability") - F.col(SPEC.label), 2)).alias("b")).first()
+        return [("trees", "holdout_accuracy", t["a"], None), ("trees", "holdout_brier", t["b"], None)]
+
+    def forecast_section():
+        submission = forecast.final_forecast(panel, final_formula, os.path.join(out_dir, "submission"))
+        s = submission.agg(F.count(F.lit(1)).alias("n"), F.min("probability").alias("lo"),
+                           F.avg("probability").alias("mean"), F.max("probability").alias("hi")).first()
+        return [("forecast", "households", float(s["n"]), None), ("forecast", "min_probability", s["lo"], None),
+                ("forecast", "mean_probability", s["mean"], None), ("forecast", "max_probability", s["hi"], None)]
+
+    # The sections only read the written panel and split tables; they run as concurrent Spark jobs.
+    from concurrent.futures import ThreadPoolExecutor
+    sections = (logistic_section, selection_section, trees_section, forecast_section)
+    with ThreadPoolExecutor(max_workers=len(sections)) as pool:
+        for part in pool.map(lambda f: f(), sections):
+            rows += part
     return spark.createDataFrame([(a, b, None if c is None else float(c), d) for a, b, c, d in rows],
                                  "section string, metric string, value double, detail string")
 
