@@ -51,7 +51,7 @@ CASES = {
     "score_histogram": (jobs.score_histogram, evaluate.SCORE_HISTOGRAM_SQL),
     "calibration_table": (jobs.calibration_table, evaluate.CALIBRATION_TABLE_SQL),
     "false_negative_profile": (jobs.false_negative_profile, evaluate.FALSE_NEGATIVE_PROFILE_SQL),
-    "validate_model_specs": (jobs.validate_model_specs, validate_model_specs_sql(jobs._panel_types())),
+    "validate_model_specs": (jobs.validate_model_specs, validate_model_specs_sql(panel.enriched_panel_types())),
     "score_panel_rows": (jobs.score_panel_rows, scoring.SCORE_PANEL_ROWS_SQL),
     "score_and_save": (jobs.score_and_save, scoring.SCORE_AND_SAVE_SQL),
     "forecast_and_save": (jobs.forecast_and_save, scoring.FORECAST_AND_SAVE_SQL),
