@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +103,15 @@ def test_ordinal_rank_matches_sorting_with_a_hot_tie_group(spark):
     got = {r["product_id"]: r["rank"] for r in ordinal_rank(df, [F.desc("frequency"), F.asc("product_id")]).collect()}
     want = {p: k + 1 for k, (p, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
     assert got == want
+
+
+def test_scoring_unlabelled_rows_and_with_a_rule(spark):
+    from basketweave.operators.scoring import score_rows
+    df = spark.createDataFrame([(1, 1, 10), (2, 0, None)], "household_key long, eggPurchase_week1 int, numBaskets long")
+    terms = [("(Intercept)", -1.0), ("eggPurchase_week1", 2.0), ("numBaskets", 0.01)]
+    out = score_rows(df, terms)
+    assert out.columns == ["household_key", "predictions"]
+    got = {r["household_key"]: r["predictions"] for r in out.collect()}
+    assert got[1] == pytest.approx(1 / (1 + math.exp(-(1.0 + 0.1)))) and got[2] is None
+    classes = {r["household_key"]: r["predictions"] for r in score_rows(df, terms, decision_rule=0.5).collect()}
+    assert classes == {1: 1.0, 2: None}
