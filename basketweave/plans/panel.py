@@ -14,7 +14,9 @@ enriched panel it spans every week, the label week and later ones included,
 so it leaks future activity into past rows; models using it should be read
 with that in mind.
 
-Plan: the lines are scanned once.  Target lines are joined to a broadcast
+Plan: flags and counts come from one pass over four columns of the lines
+(two further passes read only ``day``, for the bounds and the anchors).
+Target lines are joined to a broadcast
 map from day to the (week, lag) windows that contain it; everything is then
 aggregated by household in one shuffle, with map-side partial aggregation,
 so a household holding a large share of the lines is reduced before the
