@@ -47,8 +47,6 @@ def shared_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(named)
     found = named or sc.getCheckpointDir()
     if found:
-        if found.startswith("file:"):
-            found = found[len("file:"):]
         return found
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
