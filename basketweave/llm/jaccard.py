@@ -41,8 +41,11 @@ def _levels(sizes: np.ndarray) -> np.ndarray:
     return np.ceil(np.log(np.maximum(sizes, 1)) / np.log(1.5) - 1e-9).astype(np.int64)
 
 
-def signatures(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which two sets have at least one in common if their similarity reaches ``percent``; and the keys' sets.
+def signatures(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of which two sets have several in common if their similarity reaches ``percent``.
+
+    Returns the keys, their sets, their batches (a set's keys of one level), and how many keys of its batch a set has in common
+    with any similar set at least.
 
     Two such sets differ in at most d elements, where d follows from the smaller one's size.  Elements are
     dealt by hash into more than d parts, so some part is the same in both; a key is the hash of a part.
@@ -52,7 +55,7 @@ def signatures(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     """
     own, least = _levels(sizes), _levels(np.ceil(sizes * percent / 100))
     first = np.cumsum(sizes) - sizes
-    keys, owners = [], []
+    keys, owners, batches, needs, batch = [], [], [], [], 0
     for level in np.unique(np.concatenate([own[sizes > 0], least[sizes > 0]])).tolist():
         sets = np.flatnonzero((sizes > 0) & ((own == level) | (least == level)))
         differ = int(1.5 ** level + 1e-6) * (100 - percent) // percent
@@ -65,11 +68,17 @@ def signatures(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
         total = np.zeros(len(sets) * parts, np.uint64)
         np.add.at(total, cell, mix(spread))
         filled = np.bincount(cell, minlength=len(total)) > 0
-        scarce = (~filled).reshape(len(sets), parts).sum(1) >= spare
+        empty = (~filled).reshape(len(sets), parts).sum(1)
+        scarce = empty >= spare
         use = np.flatnonzero(filled | np.repeat(scarce, parts))
         keys.append(mix(total[use] ^ mix((use % parts).astype(np.uint64) + np.uint64(level << 32))))
         owners.append(sets[use // parts])
-    return (np.concatenate(keys), np.concatenate(owners)) if keys else (np.empty(0, np.uint64), np.empty(0, np.int64))
+        batches.append(batch + use // parts)
+        needs.append(np.maximum(spare - empty, 1)[use // parts])
+        batch += len(sets)
+    if not keys:
+        return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3
+    return tuple(np.concatenate(x) for x in (keys, owners, batches, needs))
 
 
 def _sets(table: pa.Table) -> list[np.ndarray]:
@@ -89,8 +98,8 @@ def join_similar(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT)
     Documents without words link with nothing and are their own component, as are documents without an id,
     whose component is null unless linked to one that has an id.
 
-    Equal sets count as one node from the start.  Nodes that share a signature meet in the group of the
-    smallest such node; groups are cut into blocks, and each block is searched by T-occurrence.  What a block
+    Equal sets count as one node from the start.  Nodes that share a signature meet in one group; groups are cut into blocks
+    that all hold the group's smallest node, and each block is searched by T-occurrence.  What a block
     leaves unconnected to the group's smallest node is then searched for in the group's other blocks, so no
     link between different sets is lost and no list of all pairs is made.
     """
@@ -106,8 +115,9 @@ def join_similar(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT)
 
     def describe(rows, flags):
         elements, sizes = shingle_sets(rows["text"].to_pylist(), length)
-        keys, owners = signatures(elements, sizes, percent)
+        keys, owners, batches, needs = signatures(elements, sizes, percent)
         shared = among(flags, layout, keys)
+        shared &= np.bincount(batches[shared], minlength=int(batches.max(initial=0)) + 1)[batches] >= needs
         order = np.argsort(owners[shared], kind="stable")
         keys, counts = keys[shared][order], np.bincount(owners[shared], minlength=len(sizes))
         ends, stops = np.cumsum(sizes), np.cumsum(counts)
@@ -125,9 +135,14 @@ def join_similar(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT)
 
     keyed = described.select("node", F.explode("keys").alias("key"))
     groups = keyed.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
-    members = keyed.join(groups, "key").select("head", "node").distinct()
-    blocks = members.groupBy("head").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = members.join(blocks, "head").withColumn(
+    keyed.join(groups, "key").select("head", "node").distinct().write.parquet(f"{folder}/heads")
+    members = spark.read.parquet(f"{folder}/heads")
+    # Variants of one text meet under several heads; taking the smallest head two steps away brings them together.
+    nearest = members.groupBy("node").agg(F.min("head").alias("near"))
+    merged = members.join(nearest, "node").groupBy("head").agg(F.min("near").alias("group"))
+    members = members.join(merged, "head").select("group", "node").distinct()
+    blocks = members.groupBy("group").agg(F.min("node").alias("head"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = members.join(blocks, "group").withColumn(
         "block", F.explode(F.when(F.col("node") == F.col("head"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
             F.array(F.pmod(F.xxhash64("node"), "blocks").cast("int")))))
     sets = described.where("shingles is not null").groupBy("node").agg(F.max("shingles").alias("shingles"))
@@ -136,7 +151,7 @@ def join_similar(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT)
 
     def link(key, rows):
         rows = rows.sort_by("node")
-        nodes, head = rows["node"].to_numpy(), key[0].as_py()
+        nodes, group, head = rows["node"].to_numpy(), key[0].as_py(), rows["head"][0].as_py()
         links = spanning_links(_sets(rows), percent)
         joined = Groups(len(nodes))
         for i, j in links:
@@ -145,20 +160,20 @@ def join_similar(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT)
         loose = np.flatnonzero(roots != roots[np.searchsorted(nodes, head)]) if rows["blocks"][0].as_py() > 1 else []
         found, rest = _link_table(nodes, links), _link_table(nodes, [(i, i) for i in loose])
         return pa.table({k: pa.chunked_array([found[k], rest[k]]) for k in found} | {
-            "head": pa.array([None] * len(links) + [head] * len(loose), pa.int64())})
+            "group": pa.array([None] * len(links) + [group] * len(loose), pa.int64())})
 
-    members.groupBy("head", "block").applyInArrow(link, "u long, v long, head long").write.parquet(f"{folder}/links")
+    members.groupBy("group", "block").applyInArrow(link, "u long, v long, group long").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
     # Nodes of large groups that their own block didn't connect with the head, against the other blocks.
-    loose = links.where("head is not null").select("head", F.col("u").alias("node"))
-    parties = loose.groupBy("head").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parties"))
-    probes = (members.join(loose, ["head", "node"]).join(parties, "head")
+    loose = links.where("group is not null").select("group", F.col("u").alias("node"))
+    parties = loose.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parties"))
+    probes = (members.join(loose, ["group", "node"]).join(parties, "group")
               .withColumn("party", F.pmod(F.xxhash64("node", F.lit(1)), "parties").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("other <> block")
-              .select("head", F.col("other").alias("block"), "party", "node", "shingles", F.lit(True).alias("probe")))
-    targets = members.join(parties, "head").select(
-        "head", "block", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party"), "node", "shingles", F.lit(False).alias("probe"))
+              .select("group", F.col("other").alias("block"), "party", "node", "shingles", F.lit(True).alias("probe")))
+    targets = members.join(parties, "group").select(
+        "group", "block", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party"), "node", "shingles", F.lit(False).alias("probe"))
 
     def cross(rows):
         rows = rows.sort_by([("probe", "descending"), ("node", "ascending")])
@@ -166,8 +181,8 @@ def join_similar(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT)
         found = spanning_links(_sets(rows), percent, count) if 0 < count < rows.num_rows else []
         return pa.table(_link_table(rows["node"].to_numpy(), found))
 
-    crossed = probes.unionByName(targets).groupBy("head", "block", "party").applyInArrow(cross, "u long, v long")
-    components = connected_components(links.where("head is null").select("u", "v").unionByName(crossed))
+    crossed = probes.unionByName(targets).groupBy("group", "block", "party").applyInArrow(cross, "u long, v long")
+    components = connected_components(links.where("group is null").select("u", "v").unionByName(crossed))
 
     nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id")).join(components, "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 
@@ -32,6 +34,7 @@ class InvertedLists:
     """Sorted lists of set numbers, one for each element of the indexed sets."""
 
     def __init__(self, sets: list[np.ndarray]):
+        self.sets = sets  # each in ascending order
         self.sizes = np.array([len(s) for s in sets], np.int64)
         elements, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), self.sizes)
         order = np.argsort(elements, kind="stable")
@@ -39,33 +42,29 @@ class InvertedLists:
         self.elements, self.starts = np.unique(elements[order], return_index=True)
         self.ends = np.append(self.starts[1:], len(order))
 
-    def search(self, probe: np.ndarray, percent: int, wanted: np.ndarray) -> np.ndarray:
+    def search(self, probe: np.ndarray, percent: int, wanted: np.ndarray) -> Iterator[int]:
         """Numbers of the ``wanted`` sets whose Jaccard similarity with ``probe`` is at least ``percent`` / 100.
 
         A match shares at least T = percent * |probe| / 100 elements.  The T - 1 longest lists at most are set
         aside; a match must then occur in the short ones often enough, and those are merged into counts.  Only
-        sets that pass are looked up in the long lists by binary search, while they can still reach T.
+        for sets that pass are the long lists' elements looked up, by binary search.  ``wanted`` is read again
+        before each such look, so the caller may strike sets off meanwhile.
         """
         at = np.minimum(np.searchsorted(self.elements, probe), len(self.elements) - 1)
         at = at[self.elements[at] == probe]
         needed = -(-percent * len(probe) // 100)
         if len(at) < needed:
-            return np.empty(0, np.int64)
+            return
         at = at[np.argsort(self.ends[at] - self.starts[at], kind="stable")]
         aside = max(0, needed - 1)
-        short, long = at[:len(at) - aside], at[len(at) - aside:]
+        short, long = at[:len(at) - aside], self.elements[at[len(at) - aside:]]
         shared = np.bincount(np.concatenate([self.owners[self.starts[i]:self.ends[i]] for i in short]), minlength=len(self.sizes))
-        found = np.flatnonzero((shared >= needed - len(long)) & wanted)
-        count = shared[found]
-        for left, i in zip(range(len(long), 0, -1), long):
-            alive = count + left >= needed
-            if not alive.all():
-                found, count = found[alive], count[alive]
-            if not len(found):
-                break
-            members = self.owners[self.starts[i]:self.ends[i]]
-            count += members[np.minimum(np.searchsorted(members, found), len(members) - 1)] == found
-        return found[100 * count >= percent * (self.sizes[found] + len(probe) - count)]
+        for i in np.flatnonzero((shared >= needed - len(long)) & wanted & (100 * self.sizes >= percent * len(probe))).tolist():
+            if wanted[i]:
+                own = self.sets[i]
+                count = shared[i] + np.count_nonzero(own[np.minimum(np.searchsorted(own, long), len(own) - 1)] == long)
+                if 100 * count >= percent * (len(own) + len(probe) - count):
+                    yield i
 
 
 def spanning_links(sets: list[np.ndarray], percent: int, probes: int | None = None) -> list[tuple[int, int]]:
@@ -79,8 +78,8 @@ def spanning_links(sets: list[np.ndarray], percent: int, probes: int | None = No
         if probes is not None:
             other[:probes] = False
         if other.any():
-            for j in lists.search(sets[i], percent, other).tolist():
-                if groups.find(i) != groups.find(j):
-                    groups.join(i, j)
-                    links.append((i, j))
+            for j in lists.search(sets[i], percent, other):
+                groups.join(i, j)
+                links.append((i, j))
+                other &= groups.roots() != groups.find(i)
     return links
