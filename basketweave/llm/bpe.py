@@ -6,7 +6,7 @@ import base64
 import hashlib
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import regex
@@ -18,7 +18,7 @@ from basketweave.llm.transducer import BpeTransducer
 #: How text is cut into pieces that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a worker remembers, and the longest piece worth remembering.
-MAX_PIECES, MAX_PIECE = 600_000, 64
+MAX_PIECES, MAX_PIECE = 500_000, 64
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -31,14 +31,20 @@ class ByteCodec:
     """Encoder and decoder for one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
-        tokens = {t.decode("latin-1"): r for t, r in ranks.items()}
         self.bytes = {r: t for t, r in ranks.items()}
-        self.tokens = tokens
-        self.transducer = BpeTransducer(tokens, lambda left, right: tokens.get(left + right))
         self.split = regex.compile(split)
         self.pieces: dict[str, bytes] = {}
         self.steps: dict[bytes, dict[int, tuple[str, bytes]]] = {b"": {}}
 
+    @cached_property
+    def tokens(self) -> dict[str, int]:
+        return {t.decode("latin-1"): r for r, t in self.bytes.items()}
+
+    @cached_property
+    def transducer(self) -> BpeTransducer:
+        tokens = self.tokens
+        return BpeTransducer(tokens, lambda left, right: tokens.get(left + right))
+
     def _piece(self, piece: str) -> bytes:
         symbols = piece.encode().decode("latin-1")
         whole = self.tokens.get(symbols)

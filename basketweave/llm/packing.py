@@ -22,6 +22,8 @@ OPEN_BINS, TASKS_TOGETHER = 512, 64
 MAX_WORDS, MAX_WORD = 1_000_000, 64
 #: Separators that Python's str.split() takes for white space and Unicode doesn't.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
+#: Stops and commas between a letter and white space are pieces of their own; set apart, they leave fewer different words.
+_STOP = re.compile(r"(?<=[a-z])[.,](?=\s)")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, bin long, place long, open boolean"
 
 
@@ -76,14 +78,16 @@ class WordEncoder:
     def learn(self, words: list[str]) -> None:
         if len(self.words) + len(words) > MAX_WORDS:
             self.words.clear()
-        for word, found in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            self.words[word] = array("I", found.ids).tobytes()
+        for word in words:  # one by one: a batch would start threads beside Spark's own tasks
+            self.words[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         if _NOT_SPACE.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        words = text.split()
+        if "Σ" not in text and "İ" not in text:  # elsewhere, lower case doesn't depend on neighbouring letters
+            text = text.lower()
+        words = _STOP.sub(r" \g<0>", text).split()
         try:
             return b"".join(map(self.words.__getitem__, words))
         except KeyError:

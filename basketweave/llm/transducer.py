@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 #: Transitions kept before the tables are built anew; bounds the memory of a long-running worker.
-MAX_TRANSITIONS = 1_500_000
+MAX_TRANSITIONS = 500_000
 
 
 class _State:
