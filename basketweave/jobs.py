@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.config import DEFAULT_SPEC
-from basketweave.functions.formula import validate_model_specs as validate_specs_frame
+from basketweave.functions.formula import parse_formula, validate_formula, validate_model_specs as validate_specs_frame
 from basketweave.operators import evaluate, household, panel_stats, profile, sketches
 from basketweave.operators.calendar import (
     day_bounds, lag_window_calendar as calendar_of, usable_weeks as weeks_of, week_anchor_days as anchors_of,
@@ -364,6 +364,8 @@ def train_model_from_spec(spark: SparkSession, data_dir: str, model_id: str = FI
     empty = spark.createDataFrame([], "model_id string, term string, estimate double")
     if formula is None:
         return empty
+    if validate_formula(parse_formula(formula), _panel_types()):
+        return empty
     panel = _enriched_table(spark, data_dir, f"train-{model_id}")
     labelled, _ = split_by_entity(panel, "household_key", 0.7, "42")
     try:
@@ -374,7 +376,10 @@ def train_model_from_spec(spark: SparkSession, data_dir: str, model_id: str = FI
 
 
 def _model_terms(spark: SparkSession, data_dir: str, model_id: str):
-    return collect_terms(terms_of(spark, data_dir), model_id).get(model_id, [])
+    terms = collect_terms(terms_of(spark, data_dir), model_id).get(model_id)
+    if not terms:
+        raise ValueError(f"no stored terms for model {model_id!r}")
+    return terms
 
 
 def score_and_save(spark: SparkSession, data_dir: str, model_id: str = FINAL_MODEL) -> DataFrame:
@@ -518,44 +523,44 @@ def model_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
 LINE_FILES = "purchase_lines*.parquet"
 
 
-def ingest_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_lines_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The line files of ``data_dir`` read as a stream into a clean, deduplicated line table."""
     from basketweave.streaming import jobs as streams
-    out = job_dir(spark, "ingest")
+    out = state_dir or job_dir(spark, "ingest")  # a folder used before resumes where it stopped
     query = streams.start_ingest(streams.line_stream(spark, data_dir, LINE_FILES),
                                  os.path.join(out, "lines"), os.path.join(out, "checkpoint"))
     streams.run_until_idle(query)
     return streams.read_clean_lines(spark, os.path.join(out, "lines"))
 
 
-def daily_target_buyers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_target_buyers_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-day lines, baskets and target households kept current as line files stream in."""
     from basketweave.streaming import jobs as streams
-    out = job_dir(spark, "daily")
+    out = state_dir or job_dir(spark, "daily")  # a folder used before resumes where it stopped
     for q in streams.start_daily_counts(streams.line_stream(spark, data_dir, LINE_FILES),
                                         os.path.join(out, "tables"), os.path.join(out, "checkpoint")):
         streams.run_until_idle(q)
     return streams.read_daily_counts(spark, os.path.join(out, "tables"))
 
 
-def household_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_activity_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-household activity kept current as line files stream in."""
     from basketweave.streaming import jobs as streams
-    out = job_dir(spark, "activity")
+    out = state_dir or job_dir(spark, "activity")  # a folder used before resumes where it stopped
     query = streams.start_household_activity(streams.line_stream(spark, data_dir, LINE_FILES),
                                              os.path.join(out, "table"), os.path.join(out, "checkpoint"))
     streams.run_until_idle(query)
     return streams.read_household_activity(spark, os.path.join(out, "table"))
 
 
-def incremental_panel_refresh(spark: SparkSession, data_dir: str, runs: int = 4) -> DataFrame:
+def incremental_panel_refresh(spark: SparkSession, data_dir: str, runs: int = 4, state_dir: str | None = None) -> DataFrame:
     """Keep the basic panel current over runs of lines in load order; return it after the last run.
 
     The last cutoff is run twice to show that repeating a run changes nothing.
     """
     from basketweave.plans.refresh import PanelRefresh, load_cutoffs
     lines = lines_of(spark, data_dir)
-    refresh = PanelRefresh(spark, job_dir(spark, "refresh"))
+    refresh = PanelRefresh(spark, state_dir or job_dir(spark, "refresh"))
     cutoffs = load_cutoffs(lines, runs)
     for cutoff in cutoffs + cutoffs[-1:]:
         refresh.run(lines, cutoff)
@@ -572,4 +577,20 @@ def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final formula's one-week-ahead forecast checked against the latest observed week."""
     formula = training.spec_formula(specs_of(spark, data_dir), FINAL_MODEL)
-    return forecast.forecast_backtest(_basic_table(spark, data_dir, "backtest"), formula)
+    return forecast.forecast_backtest(_basic_table(spark, data_dir, "backtest"), lines_of(spark, data_dir), formula)
+
+
+def choose_decision_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved run's ranking quality (AUC) and the decision rule with the best F1."""
+    return evaluate.choose_decision_rule(saved_of(spark, data_dir))
+
+
+def false_negative_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored model's missed buyers by their flag two weeks earlier: are misses lapsed regulars?"""
+    return forecast.false_negative_lag_profile(_enriched(spark, data_dir), collect_terms(terms_of(spark, data_dir)), specs_of(spark, data_dir))
+
+
+def forecast_vs_outcome(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each week's kept forecasts against what households did in the week they forecast."""
+    kept = spark.read.parquet(os.path.join(data_dir, "weekly_forecasts.parquet"))
+    return forecast.forecast_vs_outcome(kept, _basic(spark, data_dir), os.path.join(out_dir or job_dir(spark, "outcomes"), "joined"))

@@ -7,14 +7,12 @@ grouped by a run column; all metrics of a run come from one aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketweave.functions.columns import threshold_class
 
 RULE = 0.5
-# Pairwise comparison pivots one column per run; beyond this many runs compare a chosen subset.
-MAX_COMPARED_RUNS = 50
 
 
 def _correct(p: Column, y: Column, rule: float) -> Column:
@@ -136,37 +134,15 @@ def compare_models(scored: DataFrame, rule: float = RULE) -> DataFrame:
     """For each pair of runs a < b: rows they share (same row_num and household)
     and each run's accuracy on exactly those rows.
 
-    Rows are pivoted to one row per (row_num, household) with a presence and a
-    correctness column per run, then one aggregate counts every pair.  The run
-    list (a handful of saved files) is fetched to the driver to name the pairs.
+    Runs stay rows, so their number and names don't matter: rows are joined on
+    (row_num, household), and each pair is then one aggregate.
     """
-    runs = sorted(r[0] for r in scored.select("run_id").distinct().limit(MAX_COMPARED_RUNS + 1).collect())
-    if len(runs) > MAX_COMPARED_RUNS:
-        raise ValueError(f"more than {MAX_COMPARED_RUNS} runs to compare; filter the runs first")
-    spark = scored.sparkSession
-    if len(runs) < 2:
-        return spark.createDataFrame([], "run_a string, run_b string, rows bigint, accuracy_a double, "
-                                         "accuracy_b double, difference double")
-    correct = _correct(F.col("predictions"), F.col("target"), rule).cast("int")
-    wide = (scored.groupBy("row_num", "household_key").pivot("run_id", runs)
-            .agg(F.max(correct).alias("ok")))
-    pairs = [(a, b) for i, a in enumerate(runs) for b in runs[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-        aggs += [F.count(F.when(both, 1)).alias(f"rows{i}"),
-                 F.sum(F.when(both, F.col(f"`{a}`"))).alias(f"ca{i}"),
-                 F.sum(F.when(both, F.col(f"`{b}`"))).alias(f"cb{i}")]
-    counts = wide.agg(*aggs)
-    long = counts.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("run_a"), F.lit(b).alias("run_b"), F.col(f"rows{i}").alias("rows"),
-                 F.col(f"ca{i}").alias("ca"), F.col(f"cb{i}").alias("cb"))
-        for i, (a, b) in enumerate(pairs)])))
-    acc_a = F.try_divide(F.col("ca").cast("double"), F.col("rows").cast("double"))
-    acc_b = F.try_divide(F.col("cb").cast("double"), F.col("rows").cast("double"))
-    return (long.where(F.col("rows") > 0)
-            .select("run_a", "run_b", "rows", acc_a.alias("accuracy_a"), acc_b.alias("accuracy_b"),
-                    (acc_b - acc_a).alias("difference")))
+    correct = _correct(F.col("predictions"), F.col("target"), rule)
+    rows = scored.select("run_id", "row_num", "household_key", F.coalesce(correct, F.lit(False)).cast("int").alias("ok"))
+    a, b = (rows.withColumnsRenamed({"run_id": f"run_{x}", "ok": f"ok_{x}"}) for x in "ab")
+    counts = (a.join(b, ["row_num", "household_key"]).where("run_a < run_b").groupBy("run_a", "run_b")
+              .agg(F.count(F.lit(1)).alias("rows"), F.avg("ok_a").alias("accuracy_a"), F.avg("ok_b").alias("accuracy_b")))
+    return counts.withColumn("difference", F.col("accuracy_b") - F.col("accuracy_a"))
 
 
 COMPARE_MODELS_SQL = """
@@ -182,6 +158,40 @@ GROUP BY 1, 2
 """
 
 
+def choose_decision_rule(scored: DataFrame) -> DataFrame:
+    """Per run: how well it ranks buyers above others (auc), and the rule with the best F1.
+
+    Rows without probability or outcome are left out, as are runs without both outcomes.  Candidate rules are
+    the run's distinct probabilities; of equally good ones the highest is taken.  Rows are first counted per
+    distinct probability, and running sums over these give every candidate's counts.
+    """
+    kept = scored.where(F.col("predictions").isNotNull() & F.coalesce(~F.isnan("predictions") & F.col("target").isin(0.0, 1.0), F.lit(False)))
+    cells = kept.groupBy("run_id", "predictions").agg(F.sum("target").alias("yes"), F.sum(1 - F.col("target")).alias("no"))
+    falling = Window.partitionBy("run_id").orderBy(F.desc("predictions"))
+    run = Window.partitionBy("run_id")
+    cells = cells.select("run_id", "predictions", "yes", "no", F.sum("yes").over(falling).alias("tp"), F.sum("no").over(falling).alias("fp"),
+                         F.sum("yes").over(run).alias("buyers"), F.sum("no").over(run).alias("others")).where("buyers > 0 AND others > 0")
+    f1 = 2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("buyers"))
+    best = F.max(F.struct(f1.alias("f1"), F.col("predictions").alias("rule"), (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
+                          (F.col("tp") / F.col("buyers")).alias("recall")))
+    ahead = F.sum(F.col("no") * (F.col("tp") - F.col("yes") / 2) / F.col("buyers") / F.col("others"))
+    return cells.groupBy("run_id").agg(ahead.alias("auc"), best.alias("best")).select(
+        "run_id", "auc", F.col("best.rule").alias("decision_rule"), "best.f1", "best.precision", "best.recall")
+
+
+CHOOSE_DECISION_RULE_SQL = """
+WITH s AS (SELECT run_id, predictions AS p, target AS y FROM saved_predictions
+           WHERE predictions IS NOT NULL AND NOT isnan(predictions) AND target IN (0, 1)),
+r AS (SELECT c.run_id, c.p, sum((s.p >= c.p AND y = 1)::INT) AS tp, sum((s.p >= c.p AND y = 0)::INT) AS fp, sum(y) AS n
+      FROM (SELECT DISTINCT run_id, p FROM s) c JOIN s USING (run_id) GROUP BY c.run_id, c.p),
+b AS (SELECT *, 2.0 * tp / (tp + fp + n) AS f1, row_number() OVER (PARTITION BY run_id ORDER BY 2.0 * tp / (tp + fp + n) DESC, p DESC) AS k FROM r),
+a AS (SELECT x.run_id, avg(CASE WHEN x.p > z.p THEN 1.0 WHEN x.p = z.p THEN 0.5 ELSE 0.0 END) AS auc
+      FROM s x JOIN s z ON x.run_id = z.run_id AND x.y = 1 AND z.y = 0 GROUP BY x.run_id)
+SELECT run_id, auc, p AS decision_rule, f1, tp::DOUBLE / (tp + fp) AS precision, tp::DOUBLE / n AS recall
+FROM b JOIN a USING (run_id) WHERE k = 1
+"""
+
+
 def equal_width_histogram(df: DataFrame, group: str, value: str, bins: int = 30) -> DataFrame:
     """Counts in ``bins`` equal-width bins between each group's min and max of ``value``.
 
@@ -191,7 +201,7 @@ def equal_width_histogram(df: DataFrame, group: str, value: str, bins: int = 30)
     """
     vals = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
     bounds = vals.groupBy(group).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    joined = vals.join(bounds, group)
+    joined = vals.join(F.broadcast(bounds), group)  # one row per run
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     raw = F.floor((F.col(value) - F.col("_lo")) / width) + 1
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(raw, F.lit(bins))).cast("int")

@@ -1,19 +1,14 @@
-"""One-pass approximate summaries for very large line tables.
+"""One-pass summaries for very large line tables.
 
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) at a
   1% relative standard deviation, well inside a 5% error budget.
-* Heavy products use a Misra-Gries summary per partition: each task counts
-  its products and keeps only counts above its (k+1)-th largest, minus that
-  value.  Summed over partitions, every estimate undercounts the exact
-  frequency by at most N / (k + 1), so ``k = ceil(1 / eps)`` gives error at
-  most ``eps * N`` while each task ships at most ``k`` rows to the shuffle.
+* Frequent products are counted exactly: counts combine within each task, so
+  one pass ships one row per task and product.
 """
 
 from __future__ import annotations
 
-import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,37 +24,15 @@ def approx_dataset_cardinalities(lines: DataFrame, spec: PanelSpec = DEFAULT_SPE
         F.approx_count_distinct("product_id", rsd).alias("products"))
 
 
-def _misra_gries(k: int):
-    def summarize(batches):
-        s = None
-        for pdf in batches:
-            vc = pdf["item"].value_counts()
-            s = vc if s is None else s.add(vc, fill_value=0)
-        if s is None or s.empty:
-            return
-        s = s.astype("int64")
-        if len(s) > k:
-            cut = int(s.nlargest(k + 1).iloc[-1])
-            s = s[s > cut] - cut
-        yield pd.DataFrame({"item": s.index.astype("int64"), "count": s.values.astype("int64")})
-    return summarize
+def top_items(df: DataFrame, column: str, top: int = 20) -> DataFrame:
+    """The ``top`` most frequent non-null values of ``column`` with their counts; ties go to the smaller value.
 
-
-def approx_top_items(df: DataFrame, column: str, top: int = 20, eps: float = 0.001) -> DataFrame:
-    """The ``top`` most frequent non-null values of ``column`` with estimated counts.
-
-    Each estimate is at most ``eps * N`` below the exact count (N = non-null
-    rows), so every value more frequent than the ``top``-th exact count plus
-    ``2 eps N`` is listed.
+    Counts are combined within each task before they move, so one pass gives exact frequencies.
     """
-    k = math.ceil(1.0 / eps)
-    items = df.select(F.col(column).cast("long").alias("item")).where(F.col("item").isNotNull())
-    summaries = items.mapInPandas(_misra_gries(k), "item long, count long")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("frequency"))
-    return (merged.orderBy(F.desc("frequency"), F.asc("item")).limit(top)
-            .select(F.col("item").alias(column), "frequency"))
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("frequency"))
+    return counts.orderBy(F.desc("frequency"), F.asc(column)).limit(top)
 
 
-def approx_top_products(lines: DataFrame, top: int = 20, eps: float = 0.001) -> DataFrame:
-    """The 20 most frequent products within 0.1% of the line count."""
-    return approx_top_items(lines, "product_id", top, eps)
+def approx_top_products(lines: DataFrame, top: int = 20) -> DataFrame:
+    """The 20 most frequent products; the counts have no error."""
+    return top_items(lines, "product_id", top)

@@ -38,8 +38,6 @@ from basketweave.operators.calendar import (
 )
 
 MASK_BITS = 63
-# Above this many (day, week, lag) rows the calendar map is joined by shuffle instead of broadcast.
-BROADCAST_CALENDAR_ROWS = 2_000_000
 
 
 def basic_panel_ddl(spec: PanelSpec = DEFAULT_SPEC) -> str:
@@ -67,8 +65,7 @@ def _line_windows(lines: DataFrame, spec: PanelSpec, lo: int, hi: int, n_weeks:
     anchors = week_anchor_days(lines, spec, bounds=(lo, hi))
     calendar = day_window_map(lag_window_calendar(anchors, spec), hi, spec)
     calendar = calendar.withColumnRenamed("day", "_window_day")
-    if n_weeks * spec.n_lags * spec.period <= BROADCAST_CALENDAR_ROWS:
-        calendar = F.broadcast(calendar)
+    calendar = F.broadcast(calendar)  # a row per day, week and lag: 28 a week
     keyed = lines.withColumn("_target_day", F.when(is_target(F.col(spec.item), spec.target), F.col(spec.day)))
     joined = keyed.join(calendar, keyed["_target_day"] == calendar["_window_day"], "left")
     return joined.withColumn("primary", F.coalesce(F.col("primary"), F.lit(True)))

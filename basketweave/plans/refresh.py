@@ -38,7 +38,7 @@ from pyspark.sql.utils import AnalysisException
 from basketweave.config import DEFAULT_SPEC, PanelSpec
 from basketweave.functions.columns import is_target
 from basketweave.operators.calendar import day_window_map, lag_window_calendar, week_count
-from basketweave.plans.panel import BROADCAST_CALENDAR_ROWS, _expand_weeks, _mask_aggregates, basic_panel_ddl
+from basketweave.plans.panel import _expand_weeks, _mask_aggregates, basic_panel_ddl
 
 PANEL_BUCKETS = 64
 
@@ -156,9 +156,7 @@ class PanelRefresh:
             counts = counts.join(only, s.entity, "left_semi")
             targets = targets.join(only, s.entity, "left_semi")
         calendar = day_window_map(lag_window_calendar(anchors, s), hi, s).withColumnRenamed("day", "_window_day")
-        if n_weeks * s.n_lags * s.period <= BROADCAST_CALENDAR_ROWS:
-            calendar = F.broadcast(calendar)
-        masks = (targets.join(calendar, targets[s.day] == calendar["_window_day"])
+        masks = (targets.join(F.broadcast(calendar), targets[s.day] == calendar["_window_day"])
                  .groupBy(s.entity).agg(*_mask_aggregates(s, n_weeks)))
         households = counts.join(masks, s.entity, "left")
         panel = _expand_weeks(households, s, hi, n_weeks, [s.entity, s.count_name])

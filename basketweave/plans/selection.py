@@ -11,6 +11,7 @@ concurrent Spark jobs.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ class StepwiseResult:
     levels: dict[str, list[str]]
 
 
-def stepwise_aic(df: DataFrame, label: str, forced, optional, max_steps: int = 100,
+def stepwise_aic(df: DataFrame, label: str, forced, optional,
                  parallelism: int = 8) -> StepwiseResult:
     """Add or drop one optional term at a time while AIC falls; ``forced`` terms always stay.
 
@@ -55,7 +56,7 @@ def stepwise_aic(df: DataFrame, label: str, forced, optional, max_steps: int = 1
         best = fit(current)
         trace = [(0, "start", None, best.aic)]
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            for step in range(1, max_steps + 1):
+            for step in count(1):  # AIC falls at every step, so the search ends
                 moves = [("add", t, current + (t,)) for t in optional if t not in current]
                 moves += [("drop", t, tuple(x for x in current if x != t)) for t in current if t in optional]
                 if not moves:

@@ -15,6 +15,7 @@ a factor are model parameters and are fetched to the driver.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 from basketweave.functions.formula import Formula, Term, parse_formula, validate_formula
 from basketweave.operators.scoring import INTERCEPT
 
-MAX_FACTOR_LEVELS = 1000
 # Feature cells per partition when a cell table is persisted for fitting.
 CELLS_PER_PARTITION = 200_000
 
@@ -64,9 +64,7 @@ def complete_rows(df: DataFrame, columns) -> DataFrame:
 def factor_levels_of(df: DataFrame, column: str) -> list[str]:
     """Sorted distinct non-null levels of a categorical column."""
     levels = sorted(r[0] for r in df.where(F.col(column).isNotNull())
-                    .select(F.col(column).cast("string")).distinct().limit(MAX_FACTOR_LEVELS + 1).collect())
-    if len(levels) > MAX_FACTOR_LEVELS:
-        raise InvalidSpecError(f"factor {column} has more than {MAX_FACTOR_LEVELS} levels")
+                    .select(F.col(column).cast("string")).distinct().collect())
     return levels
 
 
@@ -156,6 +154,8 @@ def fit_logistic(df: DataFrame, label: str, terms, levels=None, max_iter: int =
                                           tol=tol, fitIntercept=True, featuresCol="_features", labelCol="_y",
                                           weightCol="_w")
         model = glr.fit(data)
+        if inputs and model.summary.numIterations >= max_iter:
+            warnings.warn(f"the fit of {label} has not converged after {max_iter} iterations", stacklevel=2)
         mu = F.col("_mu")
         loglik = F.when(F.col("_sy") > 0, F.col("_sy") * F.log(mu)).otherwise(F.lit(0.0)) + F.when(
             F.col("_w") - F.col("_sy") > 0, (F.col("_w") - F.col("_sy")) * F.log1p(-mu)).otherwise(F.lit(0.0))

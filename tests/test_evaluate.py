@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketweave.operators import evaluate
-from basketweave.operators.sketches import approx_dataset_cardinalities, approx_top_items
+from basketweave.operators.sketches import approx_dataset_cardinalities, top_items
 from basketweave.operators.profile import dataset_cardinalities
 from basketweave import jobs
 
@@ -65,34 +65,52 @@ def test_approximate_cardinalities_within_five_percent(spark, odd_dir):
         assert abs(approx[c] - exact[c]) <= 0.05 * exact[c]
 
 
-def test_heavy_products_within_error_bound(spark, odd_dir):
+def test_top_products_are_the_exact_ones(spark, odd_dir):
     lines = jobs.lines_of(spark, odd_dir).repartition(7)
-    exact = {r["product_id"]: r["count"] for r in lines.where("product_id IS NOT NULL").groupBy("product_id")
-             .count().collect()}
-    n = sum(exact.values())
-    eps = 0.001
-    top = approx_top_items(lines, "product_id", 20, eps).collect()
-    assert len(top) == 20
-    f20 = sorted(exact.values(), reverse=True)[19]
-    listed = {r["product_id"]: r["frequency"] for r in top}
-    for p, f in listed.items():
-        assert abs(f - exact[p]) <= eps * n
-        assert exact[p] >= f20 - 2 * eps * n
-    for p, f in exact.items():
-        if f > f20 + 2 * eps * n:
-            assert p in listed
-
-
-def test_heavy_products_with_tight_summary_against_brute_force(spark):
-    # Skewed made-up items: one value holds a third of the rows.
-    rows = [(i, 1 if i % 3 == 0 else (i % 50) + 2) for i in range(3000)]
-    df = spark.createDataFrame(rows, "id long, item long").repartition(5)
-    eps = 0.05
-    top = {r["item"]: r["frequency"] for r in approx_top_items(df, "item", 3, eps).collect()}
-    exact = {r["item"]: r["count"] for r in df.groupBy("item").count().collect()}
-    assert 1 in top
-    for p, f in top.items():
-        assert exact[p] - eps * 3000 <= f <= exact[p]
+    exact = lines.where("product_id IS NOT NULL").groupBy("product_id").count().collect()
+    want = sorted(((-r["count"], r["product_id"]) for r in exact))[:20]
+    assert [(-r["frequency"], r["product_id"]) for r in top_items(lines, "product_id").collect()] == want
+
+
+def test_top_items_of_equally_frequent_values(spark):
+    got = top_items(spark.range(5000).withColumnRenamed("id", "item"), "item").collect()
+    assert [(r["item"], r["frequency"]) for r in got] == [(i, 1) for i in range(20)]
+
+
+def test_any_number_of_runs_is_compared_whatever_their_names(spark):
+    # Made-up scores: run k is right on rows below k; two names differ in case only.
+    names = ["A", "a"] + [f"r{i:02}" for i in range(58)]
+    rows = [(n, i, i, 0.9 if i < k else 0.1, 1.0) for k, n in enumerate(names) for i in range(60)]
+    got = evaluate.compare_models(spark.createDataFrame(rows, "run_id string, row_num long, household_key long, predictions double, target double"))
+    found = {(r["run_a"], r["run_b"]): r for r in got.collect()}
+    assert len(found) == 60 * 59 // 2
+    assert found["A", "a"]["rows"] == 60 and found["A", "a"]["difference"] == pytest.approx(1 / 60)
+
+
+def test_decision_rule_by_hand(spark):
+    # Made-up scores. Best F1 at 0.4: two of two buyers, one other; three of the four pairs are in order.
+    rows = [("x", 0.9, 1.0), ("x", 0.6, 0.0), ("x", 0.4, 1.0), ("x", 0.1, 0.0), ("x", None, 1.0), ("y", 0.5, 1.0)]
+    got = evaluate.choose_decision_rule(spark.createDataFrame(rows, "run_id string, predictions double, target double")).collect()
+    assert [tuple(r) for r in got] == [("x", 0.75, 0.4, pytest.approx(0.8), pytest.approx(2 / 3), 1.0)]
+
+
+def test_forecasts_against_outcomes_by_hand(spark, scratch_dir):
+    from basketweave.plans.forecast import forecast_vs_outcome
+    # Made-up forecasts: the second week has not loaded yet.
+    kept = spark.createDataFrame([("m", 7, 1, 0.8), ("m", 7, 2, 0.6), ("m", 7, 3, 0.2), ("m", 14, 1, 0.3)],
+                                 "model_id string, base_week int, household_key long, probability double")
+    panel = spark.createDataFrame([(1, 14, 1), (2, 14, 0)], "household_key long, weekOf int, eggPurchase_week0 int")
+    got = {r["base_week"]: tuple(r)[2:] for r in forecast_vs_outcome(kept, panel, scratch_dir + "/joined").collect()}
+    assert got == {7: (3, 2, 1, 0.5, pytest.approx(0.2)), 14: (1, 0, 0, None, None)}
+
+
+def test_missed_buyers_by_earlier_flag(spark):
+    from basketweave.plans.forecast import false_negative_lag_profile
+    # Made-up panel; the model's score is 0.5 for all, its rule 0.6, the other model has no rule of its own.
+    panel = spark.createDataFrame([(1, 1, 0), (2, 1, 1), (3, 1, 1), (4, 0, 1)], "household_key long, eggPurchase_week0 int, eggPurchase_week2 int")
+    rules = spark.createDataFrame([("m", 0.6), ("n", None)], "model_id string, decision_rule double")
+    got = false_negative_lag_profile(panel, {"m": [("(Intercept)", 0.0)], "n": [("(Intercept)", 0.0)]}, rules)
+    assert sorted(map(tuple, got.collect())) == [("m", 0, 1), ("m", 1, 2)]
 
 
 def test_ordinal_rank_matches_sorting_with_a_hot_tie_group(spark):

@@ -129,11 +129,14 @@ def test_forecast_backtest_matches_a_hand_computation(spark, small_dir):
     from basketweave.plans.forecast import forecast_backtest
     formula = "eggPurchase_week0 ~ eggPurchase_week1 + eggPurchase_week2 + eggPurchase_week3 + numBaskets"
     panel = jobs._basic(spark, small_dir).cache()
-    got = forecast_backtest(panel, formula).first()
+    lines = jobs.lines_of(spark, small_dir)
+    got = forecast_backtest(panel, lines, formula).first()
     latest = panel.agg(F.max("weekOf")).first()[0]
     labelled, _ = split_by_entity(panel, "household_key", 0.7, "42")
     pdf = labelled.toPandas()
-    hist = pdf[pdf.weekOf < latest]
+    early = lines.where(F.col("day") <= latest - 7).where("basket_id IS NOT NULL").groupBy("household_key").count().toPandas()
+    hist = pdf[(pdf.weekOf < latest) & pdf.household_key.isin(early.household_key)].copy()
+    hist["numBaskets"] = hist.household_key.map(early.set_index("household_key")["count"])
     train = hist[hist.split == "train"]
     X = np.column_stack([np.ones(len(train))] + [train[c].astype(float) for c in FEATURES])
     b, _ = newton(X, train.eggPurchase_week0.astype(float).values)
