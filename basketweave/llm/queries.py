@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketweave.llm import bpe, exact, jaccard, licenses, packing, pages, secrets, substrings, topk, toxicity
@@ -45,7 +45,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts and places by kind."""
     found = secrets.find_secrets(read(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["name"] == k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["name"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in secrets.KINDS]
     known = F.filter("spans", lambda s: s["name"] != "random")
     return found.select("doc_id", *counts[:3], F.sha2(secrets.span_text(known), 256).alias("base_sha256"),
                         secrets.span_text(F.col("spans")).alias("spans"), counts[3])

@@ -33,17 +33,23 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _candidates(sample: DataFrame) -> list[tuple[str, bool]]:
-    """Words and beginnings of words (flag: whole word) found far more often in toxic than in other documents."""
+    """Words and beginnings of words (flag: whole word) found far more often in toxic than in other documents.
+
+    Beginnings are marked by a final asterisk while they are counted.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1)))
-    starts = [F.transform(F.filter("words", lambda w, n=n: F.length(w) >= n), lambda w, n=n: F.struct(F.substring(w, 1, n).alias("cue"), F.lit(False).alias("whole")))
-              for n in PREFIXES]
-    whole = F.transform(F.filter("words", lambda w: F.length(w) >= 3), lambda w: F.struct(w.alias("cue"), F.lit(True).alias("whole")))
-    cues = sample.select("toxic", words.alias("words")).select("toxic", F.explode(F.array_distinct(F.concat(whole, *starts))).alias("c"))
+
+    def start(n: int) -> Column:
+        return F.transform(F.filter("words", lambda w: F.length(w) >= n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
+
+    starts = [start(n) for n in PREFIXES]
+    whole = F.filter("words", lambda w: F.length(w) >= 3)
+    cues = sample.select("toxic", words.alias("words")).select("toxic", F.explode(F.array_distinct(F.concat(whole, *starts))).alias("cue"))
     bad, all_bad, all_good = F.col("bad"), *[F.lit(float(sample.where(f"toxic = {t}").count()) + 1) for t in (1, 0)]
     lift = (bad + 0.5) / all_bad / ((F.col("good") + 0.5) / all_good)
-    found = (cues.groupBy("c.cue", "c.whole").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-             .where((bad >= 3) & (lift >= 15)).orderBy(F.desc(bad * F.log(lift)), F.desc(F.length("cue")), "cue", "whole").limit(MAX_CANDIDATES))
-    return [(r.cue, r.whole) for r in found.collect()]
+    found = (cues.groupBy("cue").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+             .where((bad >= 3) & (lift >= 15)).orderBy(F.desc(bad * F.log(lift)), F.desc(F.length("cue")), "cue").limit(MAX_CANDIDATES))
+    return [(r.cue.rstrip("*"), r.cue[-1] != "*") for r in found.collect()]
 
 
 @lru_cache(maxsize=4)
