@@ -28,7 +28,9 @@ from basketweave.plans.panel import build_basic_panel as basic_of, build_enriche
 from basketweave.plans.panel import single_lag_flag as single_lag_of
 from basketweave.session import job_dir
 from basketweave.sources.lines import read_lines
-from basketweave.sources.tables import read_model_specs, read_model_terms, read_saved_predictions, write_table
+from basketweave.sources.tables import (
+    current_table, publish_table, read_model_specs, read_model_terms, read_saved_predictions, write_table,
+)
 
 SPEC = DEFAULT_SPEC
 FINAL_MODEL = "lags_baskets"
@@ -108,15 +110,14 @@ def single_lag_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Panels ------------------------------------------------------------------------
 
-def build_basic_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The basic household-by-week panel, written as a table and read back."""
-    return _write_and_read(basic_of(lines_of(spark, data_dir)), os.path.join(job_dir(spark, "basic_panel"), "panel"))
+def build_basic_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The basic household-by-week panel, made the current table of ``out_dir`` and read back."""
+    return publish_table(basic_of(lines_of(spark, data_dir)), out_dir or job_dir(spark, "basic_panel"))
 
 
-def build_enriched_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched panel, written as a table and read back."""
-    return _write_and_read(enriched_of(lines_of(spark, data_dir)),
-                           os.path.join(job_dir(spark, "enriched_panel"), "panel"))
+def build_enriched_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The enriched panel, made the current table of ``out_dir`` and read back."""
+    return publish_table(enriched_of(lines_of(spark, data_dir)), out_dir or job_dir(spark, "enriched_panel"))
 
 
 def household_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +188,7 @@ def approx_dataset_cardinalities(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most frequent products from one pass of mergeable summaries, within 0.1% of the lines."""
+    """The 20 most frequent products counted exactly in one pass."""
     return sketches.approx_top_products(lines_of(spark, data_dir))
 
 
@@ -210,6 +211,12 @@ def _enriched_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     return _write_and_read(_enriched(spark, data_dir), os.path.join(job_dir(spark, job), "panel"))
 
 
+def _split_table(panel: DataFrame, lines: DataFrame, folder: str):
+    """The panel with its 70/30 household split, written once with a folder for each side, and the cut."""
+    labelled, cut = split_by_entity(panel, "household_key", 0.7, "42", keys=lines)
+    return publish_table(labelled, folder, ("split",)), cut
+
+
 def missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of missing values in each column of the enriched panel."""
     return panel_stats.missing_rates(_enriched(spark, data_dir))
@@ -237,12 +244,12 @@ def weekly_target_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_week_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel rows of the most recent week, the base of every forecast."""
-    return panel_stats.latest_week_rows(_basic(spark, data_dir))
+    return basic_of(lines_of(spark, data_dir), weeks=1)
 
 
 def shift_lags_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week's rows with flags moved back one week, as next week's features."""
-    return panel_stats.shift_lags(panel_stats.latest_week_rows(_basic(spark, data_dir)))
+    return panel_stats.shift_lags(basic_of(lines_of(spark, data_dir), weeks=1))
 
 
 def factor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,15 +273,9 @@ def sample_households(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_of(lines_of(spark, data_dir), "household_key", 0.7, "42")
 
 
-def split_panel_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_panel_and_save(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Basic panel split 70/30 by household; the train and test tables are written and read back."""
-    out = job_dir(spark, "split")
-    panel = _write_and_read(_basic(spark, data_dir), os.path.join(out, "panel"))
-    labelled, _ = split_by_entity(panel, "household_key", 0.7, "42")
-    for side in ("train", "test"):
-        write_table(labelled.where(F.col("split") == side), os.path.join(out, side))
-    return (spark.read.parquet(os.path.join(out, "train"))
-            .unionByName(spark.read.parquet(os.path.join(out, "test"))))
+    return _split_table(_basic(spark, data_dir), lines_of(spark, data_dir), out_dir or job_dir(spark, "split"))[0]
 
 
 # Saved predictions ------------------------------------------------------------------
@@ -327,10 +328,7 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def false_negative_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of score, line count and basket averages over one run's missed buyers."""
-    lines = lines_of(spark, data_dir)
-    features = (household.household_line_counts(lines)
-                .join(household.avg_basket_discount(lines), "household_key")
-                .join(household.avg_nontarget_basket_spend(lines), "household_key"))
+    features = household.basket_features(lines_of(spark, data_dir))
     variables = ["predictions", "numBaskets", "avgBasketLoyaltyDiscount", "avgSpendAmtPerBasket"]
     return evaluate.false_negative_profile(saved_of(spark, data_dir), features, HOLDOUT_RUN, variables)
 
@@ -358,8 +356,11 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.fit_table(fit, spark)
 
 
-def train_model_from_spec(spark: SparkSession, data_dir: str, model_id: str = FINAL_MODEL) -> DataFrame:
-    """Fit the stored formula on the training side of the enriched panel; save model and coefficients."""
+def train_model_from_spec(spark: SparkSession, data_dir: str, model_id: str = FINAL_MODEL, model_dir: str | None = None) -> DataFrame:
+    """Fit the stored formula on the training side of the enriched panel; save model and coefficients.
+
+    Scoring jobs given the same ``model_dir`` find the model by its id.
+    """
     formula = training.spec_formula(specs_of(spark, data_dir), model_id)
     empty = spark.createDataFrame([], "model_id string, term string, estimate double")
     if formula is None:
@@ -372,35 +373,44 @@ def train_model_from_spec(spark: SparkSession, data_dir: str, model_id: str = FI
         fit = training.fit_formula(labelled.where(F.col("split") == "train"), formula)
     except training.InvalidSpecError:
         return empty
-    return training.save_fit(fit, model_id, job_dir(spark, f"model-{model_id}"), spark)
+    return training.save_fit(fit, model_id, os.path.join(model_dir or job_dir(spark, "models"), model_id), spark)
 
 
-def _model_terms(spark: SparkSession, data_dir: str, model_id: str):
-    terms = collect_terms(terms_of(spark, data_dir), model_id).get(model_id)
+def _model_terms(spark: SparkSession, data_dir: str, model_id: str, model_dir: str | None = None):
+    """Coefficients of a model trained into ``model_dir``, or of a stored one."""
+    table = current_table(spark, os.path.join(model_dir, model_id, "coefficients")) if model_dir else terms_of(spark, data_dir)
+    terms = None if table is None else collect_terms(table, model_id).get(model_id)
     if not terms:
         raise ValueError(f"no stored terms for model {model_id!r}")
     return terms
 
 
-def score_and_save(spark: SparkSession, data_dir: str, model_id: str = FINAL_MODEL) -> DataFrame:
-    """Every enriched panel row scored with a stored model; household, score and label written."""
-    terms = _model_terms(spark, data_dir, model_id)
-    return forecast.score_and_save(_enriched(spark, data_dir), terms,
-                                   os.path.join(job_dir(spark, "scores"), "predictions"))
+def score_and_save(spark: SparkSession, data_dir: str, model_id: str = FINAL_MODEL, out_dir: str | None = None,
+                   model_dir: str | None = None, decision_rule: float | None = None) -> DataFrame:
+    """Every enriched panel row scored with a stored model; household, score and label written.
+
+    With ``decision_rule`` the scores become classes.
+    """
+    terms = _model_terms(spark, data_dir, model_id, model_dir)
+    return forecast.score_and_save(_enriched(spark, data_dir), terms, out_dir or job_dir(spark, "scores"), decision_rule)
 
 
-def forecast_and_save(spark: SparkSession, data_dir: str, model_id: str = FINAL_MODEL) -> DataFrame:
-    """Next week's forecast per household from the latest week with a stored model, written."""
-    terms = _model_terms(spark, data_dir, model_id)
-    return forecast.forecast_and_save(_enriched(spark, data_dir), terms,
-                                      os.path.join(job_dir(spark, "forecast"), "predictions"))
+def forecast_and_save(spark: SparkSession, data_dir: str, model_id: str = FINAL_MODEL, out_dir: str | None = None,
+                      model_dir: str | None = None, decision_rule: float | None = None) -> DataFrame:
+    """Next week's forecast per household from the latest week with a stored model, written.
+
+    With ``decision_rule`` the forecasts become classes.
+    """
+    terms = _model_terms(spark, data_dir, model_id, model_dir)
+    latest = enriched_of(lines_of(spark, data_dir), weeks=1)
+    return forecast.forecast_and_save(latest, terms, out_dir or job_dir(spark, "forecast"), decision_rule)
 
 
-def final_forecast_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_forecast_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The final formula fitted on training households; next week's probability for all, written."""
     formula = training.spec_formula(specs_of(spark, data_dir), FINAL_MODEL)
     return forecast.final_forecast(_basic_table(spark, data_dir, "submission-panel"), formula,
-                                   os.path.join(job_dir(spark, "submission"), "submission"))
+                                   out_dir or job_dir(spark, "submission"))
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,9 +436,7 @@ def stepwise_aic(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees fitted on the training households, scoring every test row."""
     from basketweave.plans.trees import boosted_trees as fit_trees
-    labelled, _ = split_by_entity(_enriched_table(spark, data_dir, "boosted_trees-panel"), "household_key", 0.7, "42")
-    out = os.path.join(job_dir(spark, "boosted_trees"), "panel")
-    labelled = _write_and_read(labelled, out)
+    labelled, _ = _split_table(_enriched(spark, data_dir), lines_of(spark, data_dir), job_dir(spark, "boosted_trees"))
     return fit_trees(labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test"))
 
 
@@ -442,8 +450,7 @@ def kernel_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def segmented_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-segment stepwise models against a pooled one, evaluated on the holdout households."""
     from basketweave.plans.selection import SEGMENTED_DDL, segmented_models
-    labelled, _ = split_by_entity(_enriched_table(spark, data_dir, "segmented-panel"), "household_key", 0.7, "42")
-    labelled = _write_and_read(labelled, os.path.join(job_dir(spark, "segmented"), "panel"))
+    labelled, _ = _split_table(_enriched(spark, data_dir), lines_of(spark, data_dir), job_dir(spark, "segmented"))
     rows = segmented_models(labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test"),
                             SPEC.label, [SPEC.flag(1)], NON_DEMOGRAPHIC_TERMS, SPEC.demographics)
     return spark.createDataFrame(rows, SEGMENTED_DDL)
@@ -459,14 +466,13 @@ def model_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketweave.plans.selection import _holdout_metrics, segmented_models
     from basketweave.plans.trees import boosted_trees as fit_trees
     out_dir = job_dir(spark, "model_selection")
-    panel = _write_and_read(_enriched(spark, data_dir), os.path.join(out_dir, "panel"))
+    labelled, cut = _split_table(_enriched(spark, data_dir), lines_of(spark, data_dir), os.path.join(out_dir, "split"))
+    panel = labelled.drop("split")
     rows: list[tuple] = []
     for r in panel_stats.class_balance(panel).collect():
         rows.append(("profile", f"label_{r['label']}_rows", float(r["n"]), None))
     for r in panel_stats.missing_rates(panel).where(F.col("column") == "marital_status_code").collect():
         rows.append(("profile", "missing_demographics", float(r["missing_rate"]), r["column"]))
-    labelled, cut = split_by_entity(panel, "household_key", 0.7, "42")
-    labelled = _write_and_read(labelled, os.path.join(out_dir, "split"))
     train, test = labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test")
     rows.append(("split", "train_households", float(cut.k), None))
     rows.append(("split", "test_households", float(cut.n - cut.k), None))

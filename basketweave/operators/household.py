@@ -29,32 +29,27 @@ SELECT household_key, count(basket_id) AS numBaskets FROM purchase_lines GROUP B
 def first_values(lines: DataFrame, entity: str, order: str, columns) -> DataFrame:
     """Per entity, each column's value on its first line (smallest ``order``) where it is non-null.
 
-    A string-valued aggregate would force a sort of every line, so the work
-    is split: lines are unpivoted to (entity, column, value) and reduced to
-    the first ``order`` of each distinct value by hash aggregation; the few
-    values left per entity are collected and the earliest taken per column
-    (ties broken on the value).
+    A string-valued minimum would force a sort of every line, so lines are first reduced by hash
+    aggregation to the first ``order`` of each distinct set of values.  The few sets left per entity are
+    collected and the earliest value taken per column (ties broken on the value).
     """
     columns = list(columns)
-    long = lines.select(entity, order, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns]))).where(
-        F.col("v").isNotNull())
-    firsts = long.groupBy(entity, "c", "v").agg(F.min(order).alias("o"))
-    listed = firsts.groupBy(entity).agg(F.collect_list(F.struct("c", "o", "v")).alias("_values"))
-    def named(c):
-        return lambda x: x["c"] == F.lit(c)
+    texts = lines.select(entity, F.col(order).alias("_first"), *[F.col(c).cast("string") for c in columns])
+    listed = (texts.groupBy(entity, *columns).agg(F.min("_first").alias("_first"))
+              .groupBy(entity).agg(F.collect_list(F.struct("_first", *columns)).alias("_sets")))
 
-    picks = [F.array_min(F.filter("_values", named(c)))["v"].alias(c) for c in columns]
-    return listed.select(entity, *picks)
+    def earliest(column):
+        known = F.filter("_sets", lambda s: s[column].isNotNull())
+        return F.array_min(F.transform(known, lambda s: F.struct(s["_first"].alias("o"), s[column].alias("v"))))["v"]
+
+    return listed.select(entity, *[earliest(c).alias(c) for c in columns])
 
 
 def first_demographics(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
     """Each demographic column separately: its value on the household's first line
     (smallest ``order``) among lines where it is non-null; null when there is none."""
-    households = lines.select(spec.entity).distinct()
     firsts = first_values(lines, spec.entity, spec.order, spec.demographics)
-    return (households.join(firsts, spec.entity, "left")
-            .select(F.col(spec.entity).cast("long"), *spec.demographics))
+    return firsts.select(F.col(spec.entity).cast("long"), *spec.demographics)
 
 
 FIRST_DEMOGRAPHICS_SQL = """
@@ -123,6 +118,20 @@ GROUP BY h.household_key
 """
 
 
+def basket_features(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Line count and both basket averages of each household, from one pass over the lines."""
+    other = ~is_target(F.col(spec.item), spec.target)
+    baskets = lines.groupBy(spec.entity, spec.basket).agg(
+        F.count(spec.basket).alias("_lines"), F.count(F.when(other, 1)).alias("_others"),
+        F.coalesce(F.sum("loy_card_disc"), F.lit(0.0)).alias("_discount"),
+        F.coalesce(F.sum(F.when(other, F.col("net_spend_amt"))), F.lit(0.0)).alias("_spend"))
+    real = F.col(spec.basket).isNotNull()
+    return baskets.groupBy(F.col(spec.entity).cast("long").alias(spec.entity)).agg(
+        F.sum("_lines").alias(spec.count_name),
+        F.avg(F.when(real, F.col("_discount"))).alias("avgBasketLoyaltyDiscount"),
+        F.avg(F.when(real & (F.col("_others") > 0), F.col("_spend"))).alias("avgSpendAmtPerBasket"))
+
+
 def demographic_segments(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC,
                          presence_column: str = "marital_status_code") -> DataFrame:
     """has_demographics: whether any of the household's lines carries ``presence_column``."""

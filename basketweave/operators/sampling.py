@@ -82,9 +82,12 @@ SELECT household_key FROM r, k WHERE rn <= k.k
 
 
 def split_by_entity(panel: DataFrame, key: str = "household_key", fraction: float = 0.7,
-                    seed: str = "42") -> tuple[DataFrame, SampleCut]:
-    """Label every panel row 'train' or 'test'; all rows of a key share a side."""
-    cut = sample_cut(panel, key, fraction, seed)
+                    seed: str = "42", keys: DataFrame | None = None) -> tuple[DataFrame, SampleCut]:
+    """Label every panel row 'train' or 'test'; all rows of a key share a side.
+
+    ``keys`` may name a frame with the same keys that is cheaper to read than ``panel``.
+    """
+    cut = sample_cut(panel if keys is None else keys, key, fraction, seed)
     side = F.when(cut.contains(F.col(key)), F.lit("train")).otherwise(F.lit("test"))
     return panel.withColumn("split", side), cut
 

@@ -61,7 +61,7 @@ def enriched_panel_types(spec: PanelSpec = DEFAULT_SPEC) -> dict[str, str]:
     return types
 
 
-def _line_windows(lines: DataFrame, spec: PanelSpec, lo: int, hi: int, n_weeks: int) -> DataFrame:
+def _line_windows(lines: DataFrame, spec: PanelSpec, lo: int, hi: int) -> DataFrame:
     anchors = week_anchor_days(lines, spec, bounds=(lo, hi))
     calendar = day_window_map(lag_window_calendar(anchors, spec), hi, spec)
     calendar = calendar.withColumnRenamed("day", "_window_day")
@@ -111,8 +111,8 @@ def _expand_weeks(households: DataFrame, spec: PanelSpec, hi: int, n_weeks: int,
     return rows.select(*keep, week_of, *flags)
 
 
-def build_basic_panel(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Transactions to the dense basic panel.
+def build_basic_panel(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC, weeks: int | None = None) -> DataFrame:
+    """Transactions to the dense basic panel, or only its latest ``weeks`` weeks.
 
     Columns: entity, numBaskets, weekOf, flag 0 .. flag L-1.  Empty, with the
     same columns, when the data spans fewer than ``period * n_lags`` days.
@@ -121,7 +121,8 @@ def build_basic_panel(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataF
     n_weeks = week_count(lo, hi, spec)
     if n_weeks <= 0:
         return lines.sparkSession.createDataFrame([], basic_panel_ddl(spec))
-    joined = _line_windows(lines, spec, lo, hi, n_weeks)
+    n_weeks = min(n_weeks, weeks or n_weeks)
+    joined = _line_windows(lines, spec, lo, hi)
     households = joined.groupBy(spec.entity).agg(
         F.count(F.when(F.col("primary"), F.col(spec.basket))).alias(spec.count_name),
         *_mask_aggregates(spec, n_weeks))
@@ -130,7 +131,7 @@ def build_basic_panel(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataF
                         "weekOf", *spec.flags)
 
 
-def build_enriched_panel(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> DataFrame:
+def build_enriched_panel(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC, weeks: int | None = None) -> DataFrame:
     """The basic panel plus a week label, demographics and two basket averages.
 
     Household columns, computed in the same single pass over the lines:
@@ -153,7 +154,8 @@ def build_enriched_panel(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC) -> Da
     n_weeks = week_count(lo, hi, spec)
     if n_weeks <= 0:
         return lines.sparkSession.createDataFrame([], enriched_panel_ddl(spec))
-    joined = _line_windows(lines, spec, lo, hi, n_weeks)
+    n_weeks = min(n_weeks, weeks or n_weeks)
+    joined = _line_windows(lines, spec, lo, hi)
     primary = F.col("primary")
     non_target = ~is_target(F.col(spec.item), spec.target)
     basket = F.col(spec.basket)

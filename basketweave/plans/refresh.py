@@ -22,7 +22,7 @@ moved — the largest day changed, the first day changed, or a day that had
 no sales got some, which moves anchors — since then every row changes and
 weeks leaving the range disappear.  Otherwise it recomputes only the
 households that have new lines and rewrites only the buckets they live
-in.  The log entry is written last; a run that stopped halfway is simply
+in.  Spark splits a large bucket among several tasks.  The log entry is written last; a run that stopped halfway is simply
 run again, with a full rebuild if its panel write had begun.
 """
 
@@ -33,12 +33,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from basketweave.config import DEFAULT_SPEC, PanelSpec
 from basketweave.functions.columns import is_target
 from basketweave.operators.calendar import day_window_map, lag_window_calendar, week_count
 from basketweave.plans.panel import _expand_weeks, _mask_aggregates, basic_panel_ddl
+from basketweave.sources.tables import read_if_written
 
 PANEL_BUCKETS = 64
 
@@ -57,10 +57,7 @@ class PanelRefresh:
         return os.path.join(self.dir, *parts)
 
     def _read(self, *parts: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path(*parts))
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, self._path(*parts))
 
     def _entries(self) -> list[dict]:
         df = self._read("log")
@@ -172,16 +169,13 @@ class PanelRefresh:
         ``cutoff`` is a load time: an aware datetime, or microseconds since the epoch (UTC).
         """
         cutoff = to_micros(cutoff)
-        loaded = F.unix_micros(F.col("loaded_at").cast("timestamp"))
         entries = self.log()
         previous = entries[-1] if entries else None
         self.snapshot = (previous or {}).get("snapshot") or 0
         if previous is not None and cutoff <= previous["cutoff"]:
             return {"run": previous["run"], "action": "none"}
         run = 1 if previous is None else previous["run"] + 1
-        new = lines.where(loaded < F.lit(cutoff))
-        if previous is not None:
-            new = new.where(loaded >= F.lit(previous["cutoff"]))
+        new = loaded_between(lines, None if previous is None else previous["cutoff"], cutoff)
         # Increments of this run already on disk mean an earlier attempt stopped
         # after starting it, possibly while writing the panel: rebuild in full.
         started_before = self._read("increments", "counts", f"run={run}") is not None
@@ -194,7 +188,7 @@ class PanelRefresh:
             empty = self.spark.createDataFrame([], basic_panel_ddl(self.spec)).withColumn("bucket", F.lit(0))
             empty.write.mode("overwrite").partitionBy("bucket").parquet(panel_path)
         elif full:
-            (self._rows(run, hi, n_weeks, anchors).withColumn("bucket", self._bucket()).repartition("bucket")
+            (self._rows(run, hi, n_weeks, anchors).withColumn("bucket", self._bucket()).hint("rebalance", F.col("bucket"))
              .write.mode("overwrite").partitionBy("bucket").parquet(panel_path))
         else:
             touched_households = (self._read("increments", "counts", f"run={run}").select(self.spec.entity)
@@ -204,7 +198,7 @@ class PanelRefresh:
             kept = (self.spark.read.parquet(panel_path).join(F.broadcast(buckets), "bucket")
                     .join(touched_households, self.spec.entity, "left_anti"))
             merged = updated.unionByName(kept.select(*updated.columns)).checkpoint()
-            (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (merged.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("bucket").parquet(panel_path))
         snapshot = self._compact(run)
         self._append_log(run, cutoff, signature, snapshot)
@@ -231,6 +225,12 @@ def to_micros(t) -> int:
     return int((t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
 
 
+def loaded_between(lines: DataFrame, start: int | None, end: int) -> DataFrame:
+    """Lines loaded from ``start`` until before ``end``; the column is compared as it is, so the scan gets the filter."""
+    found = lines.where(F.col("loaded_at") < F.timestamp_micros(F.lit(end)))
+    return found if start is None else found.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(start)))
+
+
 def load_cutoffs(lines: DataFrame, runs: int) -> list[int]:
     """``runs`` cutoffs splitting the lines into runs of about equal size by load
     time; the last lies just after the latest load, so all lines are covered."""

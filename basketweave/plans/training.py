@@ -15,17 +15,21 @@ a factor are model parameters and are fetched to the driver.
 from __future__ import annotations
 
 import math
+import uuid
 import warnings
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.formula import Formula, Term, parse_formula, validate_formula
 from basketweave.operators.scoring import INTERCEPT
+from basketweave.sources.tables import current_table, publish_table
 
 # Feature cells per partition when a cell table is persisted for fitting.
 CELLS_PER_PARTITION = 200_000
@@ -120,6 +124,18 @@ def persist_sized(df: DataFrame, rows_per_partition: int = CELLS_PER_PARTITION)
     return packed
 
 
+def design_rank(features: DataFrame, variance) -> int:
+    """Coefficients, the intercept included, that the rows of ``_features`` can tell apart.
+
+    A constant column repeats the intercept; other aliased columns lower the rank of the correlations.
+    """
+    varying = np.flatnonzero(np.asarray(variance) > 0)
+    if len(varying) < 2:
+        return 1 + len(varying)
+    found = Correlation.corr(features, "_features").first()[0].toArray()[np.ix_(varying, varying)]
+    return 1 + int(np.linalg.matrix_rank(np.nan_to_num(found), tol=1e-9, hermitian=True))
+
+
 def fit_logistic(df: DataFrame, label: str, terms, levels=None, max_iter: int = 100,
                  tol: float = 1e-10, keep_model: bool = True, regroup: bool = True) -> FittedLogit:
     """Maximum-likelihood logistic regression of ``label`` on ``terms`` with an intercept.
@@ -129,7 +145,8 @@ def fit_logistic(df: DataFrame, label: str, terms, levels=None, max_iter: int =
     binomial regression of each cell's label share weighted by its size,
     which has exactly the per-row likelihood.  The grouped deviance differs
     from the per-row one by the saturated log-likelihood of the cells, which
-    is added back, so deviance and AIC are those of the per-row model.
+    is added back, so deviance and AIC are those of the per-row model.  AIC
+    counts only columns that are not aliased with others.
     ``df`` may also be a cell table from :func:`feature_cells`; with
     ``regroup=False`` such a table, already persisted by the caller, is
     fitted as it is (finer cells give the same likelihood).
@@ -160,14 +177,16 @@ def fit_logistic(df: DataFrame, label: str, terms, levels=None, max_iter: int =
         loglik = F.when(F.col("_sy") > 0, F.col("_sy") * F.log(mu)).otherwise(F.lit(0.0)) + F.when(
             F.col("_w") - F.col("_sy") > 0, (F.col("_w") - F.col("_sy")) * F.log1p(-mu)).otherwise(F.lit(0.0))
         stats = (model.copy().setPredictionCol("_mu").transform(data.withColumn("_sy", F.col("_y") * F.col("_w")))
-                 .agg(F.sum(loglik).alias("ll"), F.sum("_w").alias("rows")).first())
+                 .agg(F.sum(loglik).alias("ll"), F.sum("_w").alias("rows"),
+                      Summarizer.variance(F.col("_features")).alias("variance")).first())
+        rank = design_rank(data, stats["variance"].toArray()) if inputs else 1
     finally:
         if not reuse:
             cells.unpersist()
     coef = model.coefficients.toArray().tolist()
     terms_out = [(INTERCEPT, float(model.intercept))] + list(zip(names, [float(c) for c in coef]))
     deviance = -2.0 * float(stats["ll"])
-    aic = deviance + 2.0 * len(terms_out)
+    aic = deviance + 2.0 * rank
     return FittedLogit(label, terms_out, deviance, aic, int(stats["rows"] or 0), model if keep_model else None)
 
 
@@ -187,17 +206,19 @@ def fit_formula(panel: DataFrame, formula: Formula | str, levels=None) -> Fitted
 
 
 def save_fit(fit: FittedLogit, model_id: str, out_dir: str, spark) -> DataFrame:
-    """Save the Spark model and the coefficient table under ``out_dir``; return the table."""
+    """Save the Spark model and the coefficient table under ``out_dir``, as its current ones; return the table."""
     if fit.model is not None:
-        fit.model.write().overwrite().save(f"{out_dir}/model")
+        name = f"fit-{uuid.uuid4().hex[:12]}"
+        fit.model.save(f"{out_dir}/{name}")
+        publish_table(spark.createDataFrame([(name,)], "name string"), f"{out_dir}/model")
     table = spark.createDataFrame([(model_id, t, e) for t, e in fit.terms],
                                   "model_id string, term string, estimate double")
-    table.write.mode("overwrite").parquet(f"{out_dir}/coefficients")
-    return spark.read.parquet(f"{out_dir}/coefficients")
+    return publish_table(table, f"{out_dir}/coefficients")
 
 
-def load_model(path: str) -> GeneralizedLinearRegressionModel:
-    return GeneralizedLinearRegressionModel.load(path)
+def load_model(spark, out_dir: str) -> GeneralizedLinearRegressionModel:
+    """The model that :func:`save_fit` last saved under ``out_dir``."""
+    return GeneralizedLinearRegressionModel.load(f"{out_dir}/{current_table(spark, f'{out_dir}/model').first()['name']}")
 
 
 def spec_formula(specs: DataFrame, model_id: str) -> str | None:

@@ -80,12 +80,14 @@ def conform_lines(df: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan purchase lines at ``path`` (Parquet, or CSV with a header).
 
-    For Parquet the file schema is checked against the declared one by
-    name; the declared types are then applied by cast.  CSV is read with
+    Parquet is read with the declared types of the columns it has, so filters
+    on them reach the scan.  CSV is read with
     the declared schema directly, empty fields and ``NA`` meaning null.
     """
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
+        found = spark.read.parquet(path)
+        require_columns(found, REQUIRED_LINE_COLUMNS, "purchase lines")
+        raw = spark.read.schema(T.StructType([f for f in LINE_SCHEMA.fields if f.name in found.columns])).parquet(path)
     elif fmt == "csv":
         raw = (spark.read.option("header", True).option("nullValue", "NA")
                .option("emptyValue", None).schema(_csv_schema(spark, path))

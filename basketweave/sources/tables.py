@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from basketweave.sources.lines import require_columns
 
@@ -85,7 +89,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     if fmt == "parquet":
         df = spark.read.parquet(path)
         if schema is not None:
-            from pyspark.sql import functions as F
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         return df
     if fmt == "csv":
@@ -93,3 +96,37 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
             raise ValueError("reading CSV needs a declared schema")
         return spark.read.option("header", True).option("nullValue", "NA").schema(schema).csv(path)
     raise ValueError(f"unsupported format {fmt!r}")
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def publish_table(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Make ``df`` the current table of ``folder``, and return it as written.
+
+    It is written beside the table before it, then one small append names it as current.  A job that stops
+    halfway leaves the earlier table in force.  Earlier tables stay for those still reading them.
+    """
+    spark = df.sparkSession
+    log = read_if_written(spark, f"{folder}/current")
+    number = 1 + ((log.agg(F.max("number")).first()[0] or 0) if log is not None else 0)
+    name = f"table-{number}-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*partition_by).parquet(f"{folder}/{name}")
+    spark.range(1).select(F.lit(number).alias("number"), F.lit(name).alias("name")).write.mode("append").parquet(f"{folder}/current")
+    return spark.read.parquet(f"{folder}/{name}")
+
+
+def current_table(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table that :func:`publish_table` last put in ``folder``, or None where it has put none."""
+    log = read_if_written(spark, f"{folder}/current")
+    if log is None:
+        return None
+    name = log.orderBy(F.desc("number"), "name").first()["name"]
+    return spark.read.parquet(f"{folder}/{name}")

@@ -36,6 +36,12 @@ def test_logistic_fit_matches_newton(panel):
     assert fit.aic == pytest.approx(dev + 2 * len(b), rel=1e-10)
 
 
+def test_an_aliased_column_leaves_aic_as_it_is(panel):
+    plain = training.fit_logistic(panel, "eggPurchase_week0", FEATURES)
+    doubled = panel.withColumn("again", 2 * F.col("numBaskets")).withColumn("same", F.lit(3))
+    assert training.fit_logistic(doubled, "eggPurchase_week0", FEATURES + ["again", "same"]).aic == pytest.approx(plain.aic, rel=1e-6)
+
+
 def test_factor_terms_use_first_level_as_baseline(panel):
     fit = training.fit_formula(panel, "eggPurchase_week0 ~ eggPurchase_week1 + factor(income_desc)")
     names = [t for t, _ in fit.terms]
@@ -61,7 +67,7 @@ def test_formula_rules():
 def test_saved_model_scores_like_the_coefficients(spark, panel, scratch_dir):
     fit = training.fit_logistic(panel, "eggPurchase_week0", FEATURES)
     training.save_fit(fit, "m", scratch_dir, spark)
-    model = training.load_model(f"{scratch_dir}/model")
+    model = training.load_model(spark, scratch_dir)
     from pyspark.ml.feature import VectorAssembler
     data = VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(
         panel.select(*[F.col(c).cast("double") for c in FEATURES]))
