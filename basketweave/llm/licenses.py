@@ -13,21 +13,21 @@ from basketweave.llm.spans import match_spans
 #: Phrases every scan reports, and their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Label, a word that every notice of it contains, and patterns of its names in lower-case words.
+#: Label, beginnings of words of which every name of it has at least one, and patterns of its names in lower-case words.
 NAMES = (
-    ("mit", "mit", "(?:mit|expat)(?: x11)?"),
+    ("mit", "mit expat", "(?:mit|expat)(?: x11)?"),
     ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version)?(?: v)? ?2(?: 0)?"),
     ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: version)? 1 1"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)"),
+    ("bsd-2-clause", "bsd freebsd", "(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)"),
     ("bsd-3-clause", "bsd", "(?:new bsd|revised bsd|modified bsd|bsd 3 clause|3 clause bsd|three clause bsd)"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"),
     ("bsd", "bsd", "bsd(?: style)?"),
     ("isc", "isc", "isc"),
-    ("gpl-2", "2", "(?:gnu )?(?:general public license|gpl)(?: version| v)? ?v?2(?: 0)?"),
-    ("gpl-3", "3", "(?:gnu )?(?:general public license|gpl)(?: version| v)? ?v?3(?: 0)?"),
+    ("gpl-2", "gpl general", "(?:gnu )?(?:general public license|gpl)(?: version| v)? ?v?2(?: 0)?"),
+    ("gpl-3", "gpl general", "(?:gnu )?(?:general public license|gpl)(?: version| v)? ?v?3(?: 0)?"),
     ("gpl", "gnu", "gnu (?:general public license|gpl)"),
-    ("lgpl-2.1", "2", "(?:gnu )?(?:lesser general public license|lgpl)(?: version| v)? ?v?2 1"),
-    ("lgpl-3", "3", "(?:gnu )?(?:lesser general public license|lgpl)(?: version| v)? ?v?3(?: 0)?"),
+    ("lgpl-2.1", "lgpl lesser", "(?:gnu )?(?:lesser general public license|lgpl)(?: version| v)? ?v?2 1"),
+    ("lgpl-3", "lgpl lesser", "(?:gnu )?(?:lesser general public license|lgpl)(?: version| v)? ?v?3(?: 0)?"),
     ("lgpl", "lesser", "(?:gnu )?lesser general public license"),
     ("agpl-3", "affero", "(?:gnu )?affero general public license(?: version| v)? ?v?3(?: 0)?"),
     ("agpl", "affero", "(?:gnu )?affero general public license"),
@@ -35,7 +35,7 @@ NAMES = (
     ("mpl-2", "mozilla", "mozilla public license(?: version| v)? 2(?: 0)?"),
     ("epl-1", "eclipse", "eclipse public license(?: version| v)? 1(?: 0)?"),
     ("epl-2", "eclipse", "eclipse public license(?: version| v)? 2(?: 0)?"),
-    ("cddl-1", "cddl", "(?:cddl|common development and distribution license)(?: version| v)?(?: 1(?: 0)?)?"),
+    ("cddl-1", "cddl common", "(?:cddl|common development and distribution license)(?: version| v)?(?: 1(?: 0)?)?"),
     ("cpl-1", "common", "common public license(?: version| v)?(?: 1(?: 0)?)?"),
     ("artistic-2", "artistic", "artistic(?: license)?(?: version| v)? 2(?: 0)?"),
     ("artistic-1", "artistic", "artistic(?: license)?(?: version| v)? 1(?: 0)?"),
@@ -46,15 +46,15 @@ NAMES = (
     ("python-2", "python", "python software foundation"),
     ("openssl", "openssl", "openssl"),
     ("postgresql", "postgresql", "postgresql"),
-    ("ofl-1.1", "ofl", "(?:sil )?(?:ofl|open font)(?: license)?(?: version| v)? 1 1"),
+    ("ofl-1.1", "ofl open", "(?:sil )?(?:ofl|open font)(?: license)?(?: version| v)? 1 1"),
     ("odbl", "database", "open database"),
     ("cc0", "cc0", "(?:creative commons )?cc0(?: 1 0)?"),
-    ("cc-by-nc-nd", "nd", "(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s?)(?: [234] [05])?"),
-    ("cc-by-nc-sa", "sa", "(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)(?: [234] [05])?"),
-    ("cc-by-nc", "nc", "(?:cc by nc|creative commons attribution non ?commercial)(?: [234] [05])?"),
-    ("cc-by-nd", "nd", "(?:cc by nd|creative commons attribution no ?deriv(?:ative)?s?)(?: [234] [05])?"),
-    ("cc-by-sa", "sa", "(?:cc by sa|creative commons attribution share ?alike)(?: [234] [05])?"),
-    ("cc-by", "by", "cc by(?: [234] [05])"),
+    ("cc-by-nc-nd", "cc creative", "(?:cc by nc nd|creative commons attribution non ?commercial no ?deriv(?:ative)?s?)(?: [234] [05])?"),
+    ("cc-by-nc-sa", "cc creative", "(?:cc by nc sa|creative commons attribution non ?commercial share ?alike)(?: [234] [05])?"),
+    ("cc-by-nc", "cc creative", "(?:cc by nc|creative commons attribution non ?commercial)(?: [234] [05])?"),
+    ("cc-by-nd", "cc creative", "(?:cc by nd|creative commons attribution no ?deriv(?:ative)?s?)(?: [234] [05])?"),
+    ("cc-by-sa", "cc creative", "(?:cc by sa|creative commons attribution share ?alike)(?: [234] [05])?"),
+    ("cc-by", "cc", "cc by(?: [234] [05])"),
 )
 #: How a notice speaks of a license: pattern around the name, priority (higher wins) and confidence.
 CONTEXTS = (
@@ -68,14 +68,14 @@ CONTEXTS = (
 )
 #: Without one of these, no rule can match.
 KEYWORDS = r" (?:licen[sc]\w*|under|spdx|subject|governed|covered) "
-RULE = "array<struct<label:string,word:string,regex:string,priority:int,confidence:double>>"
+RULE = "array<struct<label:string,words:array<string>,regex:string,priority:int,confidence:double>>"
 
 
 def rules() -> Iterator[dict]:
     """One rule for each license name in each context."""
-    for label, word, name in NAMES:
+    for label, words, name in NAMES:
         for around, priority, confidence in CONTEXTS:
-            yield {"label": label, "word": word, "regex": f" {around.format(name)}(?= )", "priority": priority, "confidence": confidence}
+            yield {"label": label, "words": [f" {w}" for w in words.split()], "regex": f" {around.format(name)}(?= )", "priority": priority, "confidence": confidence}
 
 
 def _spaces(text: Column) -> Column:
@@ -88,7 +88,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Words are runs of digits, letters (A-Z lower-cased) and
     non-ASCII characters; a null text has none.  The base columns count the places of PHRASES and give the first and last one by
     number of their first word (null without any).  ``labels`` adds those of :func:`rules`.  A rule is tried only
-    where its keyword occurs.  Of detections of which one lies within the other, the one of higher priority
+    where one of its words occurs.  Of detections of which one lies within the other, the one of higher priority
     stays, or else the longer.  ``score`` is the confidence of the surest detection, 1 for a phrase, 0 without any.
     """
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -100,7 +100,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     n_words = F.when(text == "  ", 0).otherwise(_spaces(text) - 1)
 
     table = F.from_json(F.lit(json.dumps(list(rules()))), RULE)
-    tried = F.filter(table, lambda r: F.contains(text, F.concat(F.lit(" "), r["word"])))
+    tried = F.filter(table, lambda r: F.exists(r["words"], lambda w: F.contains(text, w)))
     detected = F.flatten(F.transform(tried, lambda r: F.transform(match_spans(text, r["regex"]), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), r["label"].alias("label"), r["priority"].alias("priority"), r["confidence"].alias("confidence")))))
     none = F.array().cast("array<struct<start:int,end:int,label:string,priority:int,confidence:double>>")
