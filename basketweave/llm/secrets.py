@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.llm.spans import match_spans
-from basketweave.session import job_dir
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -23,8 +24,19 @@ ENCODINGS = (
     (r"^[0-9A-Za-z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     (r"", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_"),
 )
-#: Share of false discoveries accepted among strings reported as random; p-value bins; length classes of 8 characters.
-FALSE_SHARE, BINS, LENGTH_STEP, LENGTH_CLASSES = 0.1, 100, 8, 16
+#: Ordinary names: letters of either case, digits as 0 and other characters as -, and for each character the half bits
+#: that each next one takes, rounded down.  Counted over the 50,000 different names and words of Python's standard library.
+SYMBOLS, HALF_BITS = "abcdefghijklmnopqrstuvwxyz0-", "0123456789abcdefghijklmnopqrstuvwxyz"
+NEXT = (
+    "f978fe9gahc687h9h575badccgih5bac7dfe79g5cd7ag88c6hgg8efd6fbc6df69h78de4eg8b69fhhchhd8dc94cef6fg9ee7eha9c8fffdhf9"
+    "8e87bacfehg9a6eac567ebc9chja7ebb86ef4hh8ee5fh7a98hfhcifcaedd3fb87hh9b8adi77b9eghgeja3fed4fgf7ieccd5fh9c8bhgheglb"
+    "aa89aa9hfhe8847aga76gbhbianh6i9e4dif9g8dfg69ie7f4ifieihc9ebc3abe6hg9eacdfb7ccfagehl96dd93dff5hf7fe6chfa89egh9gmc"
+    "4afd3fgg7hfbad66if9caghhdilc7f866a6f9hcceb8cge75abghfhlbbb87fbbgdhb984a8i5988b9dhgld5fcc5dfc8if7fe68g6a7aefh9ikc"
+    "ddceffgfghi9gafca99e1fghiiid6eaa4dag6iccab6di978bcehahmcag9e4ed97hcbde98ed748fegahma7ebc4dg75hfbce8ch799afeg9fla"
+    "a9ac8bch9ig685c7i776eghfhgde4eef1eef6idedebehdefghehgghe5ecc7eg95hgbc77di68dfgcdhglabd7c8agd8ihcafd7hec5eegbagaa"
+    "ccbc9cfeaih998c5gb66edbgcdj87gce1dhc6iicbe8ciedfdiehdegdabb9bbhhhhhgggfhihfghih7hh7c997898aa8fd899a8e968bbaefeec")
+#: Chance, at even odds, that a string reported as random is an ordinary name; p-value under which a string is too regular to be random.
+FALSE_SHARE, LEAST_P = 0.1, 1e-6
 PLACEHOLDER = "[secret]"
 
 
@@ -60,21 +72,23 @@ def randomness(string: Column) -> Column:
     return F.element_at(F.transform(F.array(facts), test), 1)
 
 
-def _length_class(span: Column) -> Column:
-    return F.least(F.floor((span["end"] - span["start"]) / LENGTH_STEP), F.lit(LENGTH_CLASSES)).cast("int")
+def evidence(string: Column) -> Column:
+    """Bits by which a string is likelier as random characters of its encoding than as an ordinary name.
 
+    A name of the model that NEXT describes has b bits or more with a chance of at most 2 ** -b.
+    """
+    body = F.regexp_replace(string, "=+$", "")
+    size = F.coalesce(*[F.when(F.rlike(body, F.lit(p)), F.lit(float(len(a)))) for p, a in ENCODINGS])
+    folded = F.translate(F.lower(body), "123456789+/_", "000000000---")
 
-def _least_p(counts: dict[int, int], share: float) -> float:
-    """Smallest p-value from which on at most ``share`` of the strings are expected not to be random.
+    def half_bits(i: Column) -> Column:
+        row, column = (F.instr(F.lit(SYMBOLS), F.substring(folded, at, F.lit(1))) - 1 for at in (i, i + 1))
+        return F.instr(F.lit(HALF_BITS), F.substring(F.lit(NEXT), row * len(SYMBOLS) + column + 1, F.lit(1))) - 1
 
-    Random strings have uniform p-values, so twice those above 0.5 estimates how many there are.
-    """
-    random = 2 * sum(n for b, n in counts.items() if b >= BINS // 2)
-    for low in range(BINS // 2 + 1):
-        found = sum(n for b, n in counts.items() if b >= low)
-        if found and (found - random * (1 - low / BINS)) / found <= share:
-            return low / BINS
-    return 2.0
+    steps = F.length(body) - 1
+    letters = F.aggregate(F.sequence(F.lit(1), steps), F.lit(0), lambda total, i: total + half_bits(i)) / 2
+    cases = 4 * F.regexp_count(body, F.lit("(?<=[a-z])[A-Z]")) + F.regexp_count(body, F.lit("(?<=[^a-z])[A-Za-z]"))
+    return letters + cases - steps * F.log2(size) - log2(len(ENCODINGS))
 
 
 def find_secrets(docs: DataFrame, carry: bool = False) -> DataFrame:
@@ -82,11 +96,10 @@ def find_secrets(docs: DataFrame, carry: bool = False) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; a null text counts as empty and has no spans.  Other columns are ignored.  Kinds: ``assign``
     (a value of 6 or more characters given to a password, token or key), ``access`` (access key ids), ``hex``
-    (24 or more hexadecimal digits) and ``random``: strings that pass :func:`randomness` and lie apart from the
-    other kinds.  From which p-value on a string counts as random is set per length class, from the p-values
-    of all documents, so that false discoveries stay below FALSE_SHARE.
+    (24 or more hexadecimal digits) and ``random``: strings that pass :func:`randomness`, are likelier random than
+    ordinary by :func:`evidence` and lie apart from the other kinds.  Each string is judged on its own, so copies of it
+    and other strings don't matter.
     """
-    spark, folder = docs.sparkSession, job_dir(docs.sparkSession, "secrets")
     whole = [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")] if carry else []
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 
@@ -95,17 +108,10 @@ def find_secrets(docs: DataFrame, carry: bool = False) -> DataFrame:
 
     base = F.concat(spans(0, F.filter(match_spans(text, ASSIGN, 2), lambda s: F.length(s["value"]) >= 6)),
                     spans(1, match_spans(text, ACCESS)), spans(2, match_spans(text, HEX)))
-    tested = F.transform(match_spans(text, CANDIDATE), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), randomness(s["value"]).alias("p")))
-    docs.select(F.col("doc_id").cast("long"), *whole, F.sort_array(base).alias("base"), tested.alias("tested")).write.parquet(f"{folder}/scanned")
-    scanned = spark.read.parquet(f"{folder}/scanned")
-
-    strings = scanned.select(F.explode("tested").alias("s"))
-    binned = strings.groupBy(_length_class(F.col("s")).alias("length"), F.least(F.floor(F.col("s.p") * BINS), F.lit(BINS - 1)).cast("int").alias("bin")).count()
-    counts: dict[int, dict[int, int]] = {}
-    for length, low, n in binned.collect():  # at most LENGTH_CLASSES + 1 times BINS rows
-        counts.setdefault(length, {})[low] = n
-    limits = F.array(*[F.lit(_least_p(counts.get(c, {}), FALSE_SHARE)) for c in range(LENGTH_CLASSES + 1)])
-    apart = F.filter("tested", lambda t: (t["p"] >= F.get(limits, _length_class(t))) & ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    least = log2((1 - FALSE_SHARE) / FALSE_SHARE)
+    random = F.filter(match_spans(text, CANDIDATE), lambda s: (evidence(s["value"]) >= least) & (randomness(s["value"]) >= LEAST_P))
+    scanned = docs.select(F.col("doc_id").cast("long"), *whole, base.alias("base"), random.alias("random"))
+    apart = F.filter("random", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     return scanned.select("doc_id", *(["row"] if carry else []), F.sort_array(F.concat("base", spans(3, apart))).alias("spans"))
 
 
