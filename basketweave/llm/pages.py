@@ -18,17 +18,24 @@ SILENT = frozenset("script style title textarea noscript template iframe object
 #: Elements without an end tag, and those that leave a block's text together.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that hold one block each; its neighbours are those of the element around them.
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
 #: Elements, and words of class, id and role attributes, that speak for boilerplate or for content.
-BOILERPLATE = frozenset("nav footer aside form header dialog menu".split())
+BOILERPLATE = frozenset("nav footer aside header dialog menu".split())
 CONTENT = frozenset("article main".split())
 BOILERPLATE_HINTS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation breadcrumb "
     "breadcrumbs sidebar aside footer header cookie cookies consent gdpr notice notices alert comment comments disqus respond reply replies "
     "share sharing social related recommended newsletter subscribe signup login search widget popup modal overlay copyright "
     "pagination pager toolbar contentinfo complementary masthead".split())
+#: Hints that, as a part of a longer class name such as has-sidebar or elementor-widget, may only describe a wrapper of the page.
+WRAPPER_HINTS = frozenset("ad ads aside banner comments footer header login menu modal nav navbar navigation overlay search sidebar toolbar widget".split())
 CONTENT_HINTS = frozenset("article content post entry story main".split())
 #: Weights of edges: neighbouring blocks of one parent, other neighbours, and the next block of the same parent further on.
 NEXT_SIBLING, NEXT, SAME_PARENT = 1.0, 0.3, 0.5
+#: What log-odds of being content lose within boilerplate, and within what may only be a wrapper.  Long text of an article outweighs
+#: the first, long text anywhere the second, and both leave short blocks to their neighbours.
+BOILERPLATE_COST, WRAPPER_COST = 6.2, 1.5
 
 
 class Block:
@@ -36,38 +43,36 @@ class Block:
 
     __slots__ = ("text", "linked", "parent", "boilerplate", "content")
 
-    def __init__(self, text: str, linked: int, parent: int, boilerplate: bool, content: bool):
+    def __init__(self, text: str, linked: int, parent: int, boilerplate: float, content: bool):
         self.text, self.linked, self.parent, self.boilerplate, self.content = text, linked, parent, boilerplate, content
 
     def odds(self) -> float:
         """Log-odds of being content, a linear classifier over place, length and share of linked text."""
-        if self.boilerplate:
-            return -6.0
         links = self.linked / len(self.text)
-        words = self.text.count(" ") + 1
-        return 4.0 - 3.0 * links if self.content else -0.5 + 0.15 * min(words, 40) - 5.0 * links
+        words = min(self.text.count(" ") + 1, 40)
+        return (4.0 + 0.1 * words - 3.0 * links if self.content else -0.5 + 0.15 * words - 5.0 * links) - self.boilerplate
 
 
-def _evidence(name: str, attributes: str, inside: bool) -> tuple[bool, bool]:
-    """Whether an element speaks for boilerplate and for content; an article's own header is part of it."""
-    if name in CONTENT:
-        return False, True
+def _evidence(name: str, attributes: str, inside: bool) -> tuple[float, bool]:
+    """What an element costs as boilerplate, and whether it speaks for content; an article's own header is part of it."""
+    names = {n for found in HINTS.findall(attributes) for n in "".join(found).lower().split()} if "=" in attributes else set()
+    hints = {w for n in names for w in re.split(r"[^a-z0-9]+", n)}
+    if name in CONTENT and "comment" not in hints:  # readers' comments are often articles of their own
+        return 0.0, True
     if name in ("html", "body"):
-        return False, False
-    if name in BOILERPLATE and not (name == "header" and inside):
-        return True, False
-    if "=" in attributes:
-        hints = {w for found in HINTS.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(found).lower())}
-        if hints & BOILERPLATE_HINTS and not (name == "header" and inside):
-            return True, False
-        return False, bool(hints & CONTENT_HINTS)
-    return False, False
+        return 0.0, False
+    if not (name == "header" and inside):
+        if name in BOILERPLATE or names & BOILERPLATE_HINTS or hints & BOILERPLATE_HINTS - WRAPPER_HINTS:
+            return BOILERPLATE_COST, False
+        if name == "form" or hints & WRAPPER_HINTS:  # a form can span the page
+            return WRAPPER_COST, False
+    return 0.0, bool(hints & CONTENT_HINTS)
 
 
 def blocks_of(html: str) -> list[Block]:
     """Text blocks of a page in order.  Markup that doesn't parse is read as far as it goes."""
     blocks: list[Block] = []
-    stack = [("", 0, False, False)]  # open elements: name, number, boilerplate, content
+    stack = [("", 0, 0.0, False)]  # open elements: name, number, boilerplate, content
     text: list[str] = []
     linked = links = number = at = 0
 
@@ -120,7 +125,7 @@ def blocks_of(html: str) -> list[Block]:
         else:
             number += 1
             boilerplate, content = _evidence(name, attributes, stack[-1][3])
-            stack.append((name, number, boilerplate or stack[-1][2], content or stack[-1][3]))
+            stack.append((name, stack[-1][1] if name in PARAGRAPHS else number, max(boilerplate, stack[-1][2]), content or (stack[-1][3] and not boilerplate)))
     if at < len(html):
         add(html[at:])
     flush()
