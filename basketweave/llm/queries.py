@@ -11,9 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketweave.llm import bpe, exact, jaccard, licenses, packing, pages, secrets, substrings, topk, toxicity
+from basketweave.llm import bpe, divergence, exact, jaccard, licenses, packing, pages, repetition, secrets, substrings, tokenfiles, topk, toxicity
+from basketweave.session import job_dir
 
-RANKS, WORD_TOKENIZER = "byte_bpe_50k.tiktoken", "word_bpe_49k.json"
+RANKS, BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "word_bpe_49k.json"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -83,3 +84,32 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens."""
     return packing.pack_documents(read(spark, data_dir, "documents"), packing.read_definition(spark, tokenizer_file(WORD_TOKENIZER)))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every document's place and digest in compact files of token ids, written in order of document id and read back."""
+    folder = f"{out_dir or job_dir(spark, 'token-ids')}/files"
+    definition = packing.read_definition(spark, tokenizer_file(BYTE_TOKENIZER))
+    tokenfiles.write_token_files(read(spark, data_dir, "documents"), definition, folder)
+    return tokenfiles.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Repeating stretches of every document: their number, the strongest one, and digests of all and of the text without repeats."""
+    found = repetition.collapse_runs(docs)
+
+    def stronger(best: Column, run: Column) -> Column:
+        # Shares are compared exactly, as products; runs come by start and period, so an equal one doesn't replace the first.
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    best = F.reduce("runs", F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"), stronger)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"), F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("kept_text").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from those of the language's other sources, and its most unusual terms."""
+    return divergence.audit_sources(read(spark, data_dir, "documents"))
