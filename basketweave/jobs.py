@@ -600,3 +600,47 @@ def forecast_vs_outcome(spark: SparkSession, data_dir: str, out_dir: str | None
     """Each week's kept forecasts against what households did in the week they forecast."""
     kept = spark.read.parquet(os.path.join(data_dir, "weekly_forecasts.parquet"))
     return forecast.forecast_vs_outcome(kept, _basic(spark, data_dir), os.path.join(out_dir or job_dir(spark, "outcomes"), "joined"))
+
+
+def point_in_time_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The panel with household features as known before each label week, made the current table of ``out_dir``."""
+    from basketweave.plans.point_in_time import point_in_time_panel as panel_of
+    return publish_table(panel_of(lines_of(spark, data_dir)), out_dir or job_dir(spark, "point_in_time_panel"))
+
+
+def repurchase_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a household is to buy the target again on each day after its last purchase."""
+    from basketweave.operators.timing import repurchase_timing as timing_of
+    return timing_of(lines_of(spark, data_dir))
+
+
+def repeat_rate_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every commodity, how often last week's buyers buy again and how often anyone buys."""
+    from basketweave.plans.commodities import repeat_rate_by_commodity as rates_of
+    return rates_of(lines_of(spark, data_dir))
+
+
+def leading_commodities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commodities whose purchase last week foretells a target purchase beyond what the lag flags tell."""
+    from basketweave.plans.commodities import leading_commodities as leads_of
+    return leads_of(lines_of(spark, data_dir))
+
+
+def update_forecast_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Next week's forecast of every stored model added to the kept weekly forecasts, with each model's classes.
+
+    A new store begins with the folder's ``weekly_forecasts``; a run with an earlier ``store_dir`` goes on from there.
+    """
+    from basketweave.plans.forecast_store import ForecastStore, next_week_forecasts, with_classes
+    store = ForecastStore(spark, store_dir or job_dir(spark, "forecast_store"))
+    if store.is_empty():
+        store.replace(spark.read.parquet(os.path.join(data_dir, "weekly_forecasts.parquet")))
+    latest = enriched_of(lines_of(spark, data_dir), weeks=1)
+    store.replace(next_week_forecasts(latest, collect_terms(terms_of(spark, data_dir))))
+    return with_classes(store.read(), specs_of(spark, data_dir))
+
+
+def model_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of saved runs with the difference in accuracy and its 95% interval over resampled households."""
+    from basketweave.operators.resample import model_difference_intervals as intervals_of
+    return intervals_of(saved_of(spark, data_dir))

@@ -71,18 +71,18 @@ def _line_windows(lines: DataFrame, spec: PanelSpec, lo: int, hi: int) -> DataFr
     return joined.withColumn("primary", F.coalesce(F.col("primary"), F.lit(True)))
 
 
-def _n_chunks(n_weeks: int) -> int:
+def mask_chunks(n_weeks: int) -> int:
     return (n_weeks + MASK_BITS - 1) // MASK_BITS
 
 
-def _mask_aggregates(spec: PanelSpec, n_weeks: int, source: str | None = None) -> list[Column]:
+def mask_aggregates(spec: PanelSpec, n_weeks: int, source: str | None = None) -> list[Column]:
     """bit_or aggregates: bit (w mod 63) of mask (lag k, chunk w div 63) is set when the flag is 1.
 
     With ``source`` the masks are re-aggregated from already aggregated columns.
     """
     out = []
     for k in range(spec.n_lags):
-        for j in range(_n_chunks(n_weeks)):
+        for j in range(mask_chunks(n_weeks)):
             name = f"_mask{k}_{j}"
             if source is not None:
                 out.append(F.bit_or(F.col(name)).alias(name))
@@ -94,13 +94,16 @@ def _mask_aggregates(spec: PanelSpec, n_weeks: int, source: str | None = None) -
     return out
 
 
-def _expand_weeks(households: DataFrame, spec: PanelSpec, hi: int, n_weeks: int,
-                  keep: list[str]) -> DataFrame:
-    """One row per household and week, flags read from the household's masks."""
-    chunks = _n_chunks(n_weeks)
+def expand_weeks(households: DataFrame, spec: PanelSpec, hi: int, n_weeks: int,
+                 keep: list[str], weeks: Column | None = None) -> DataFrame:
+    """One row per household and week, flags read from the household's masks.
+
+    ``weeks`` lists each row's week numbers (0 = latest) where they aren't all ``n_weeks``.
+    """
+    chunks = mask_chunks(n_weeks)
     mask_cols = [f"_mask{k}_{j}" for k in range(spec.n_lags) for j in range(chunks)]
     rows = households.select(*keep, *mask_cols,
-                             F.explode(F.sequence(F.lit(0), F.lit(n_weeks - 1))).alias("w"))
+                             F.explode(F.sequence(F.lit(0), F.lit(n_weeks - 1)) if weeks is None else weeks).alias("w"))
     flags = []
     for k in range(spec.n_lags):
         words = ", ".join(f"coalesce(_mask{k}_{j}, CAST(0 AS BIGINT))" for j in range(chunks))
@@ -111,6 +114,11 @@ def _expand_weeks(households: DataFrame, spec: PanelSpec, hi: int, n_weeks: int,
     return rows.select(*keep, week_of, *flags)
 
 
+def household_masks(lines: DataFrame, spec: PanelSpec, lo: int, hi: int, n_weeks: int) -> DataFrame:
+    """One row per household with its flags as bitmasks over the weeks."""
+    return _line_windows(lines, spec, lo, hi).groupBy(spec.entity).agg(*mask_aggregates(spec, n_weeks))
+
+
 def build_basic_panel(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC, weeks: int | None = None) -> DataFrame:
     """Transactions to the dense basic panel, or only its latest ``weeks`` weeks.
 
@@ -125,8 +133,8 @@ def build_basic_panel(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC, weeks: i
     joined = _line_windows(lines, spec, lo, hi)
     households = joined.groupBy(spec.entity).agg(
         F.count(F.when(F.col("primary"), F.col(spec.basket))).alias(spec.count_name),
-        *_mask_aggregates(spec, n_weeks))
-    panel = _expand_weeks(households, spec, hi, n_weeks, [spec.entity, spec.count_name])
+        *mask_aggregates(spec, n_weeks))
+    panel = expand_weeks(households, spec, hi, n_weeks, [spec.entity, spec.count_name])
     return panel.select(F.col(spec.entity).cast("long"), F.col(spec.count_name).cast("long"),
                         "weekOf", *spec.flags)
 
@@ -164,17 +172,17 @@ def build_enriched_panel(lines: DataFrame, spec: PanelSpec = DEFAULT_SPEC, weeks
         F.coalesce(F.sum(F.when(primary, F.col("loy_card_disc"))), F.lit(0.0)).alias("_disc"),
         F.coalesce(F.sum(F.when(primary & non_target, F.col("net_spend_amt"))), F.lit(0.0)).alias("_spend"),
         F.count(F.when(primary & non_target, F.lit(1))).alias("_non_target_lines"),
-        *_mask_aggregates(spec, n_weeks))
+        *mask_aggregates(spec, n_weeks))
     has_basket = basket.isNotNull()
     households = baskets.groupBy(spec.entity).agg(
         F.sum("_lines").alias(spec.count_name),
         F.avg(F.when(has_basket, F.col("_disc"))).alias("avgBasketLoyaltyDiscount"),
         F.avg(F.when(has_basket & (F.col("_non_target_lines") > 0), F.col("_spend"))).alias("avgSpendAmtPerBasket"),
-        *_mask_aggregates(spec, n_weeks, source="baskets"))
+        *mask_aggregates(spec, n_weeks, source="baskets"))
     firsts = first_values(lines, spec.entity, spec.order, spec.demographics)
     households = households.join(firsts, spec.entity, "left")
     keep = [spec.entity, spec.count_name, *spec.demographics, "avgBasketLoyaltyDiscount", "avgSpendAmtPerBasket"]
-    panel = _expand_weeks(households, spec, hi, n_weeks, keep)
+    panel = expand_weeks(households, spec, hi, n_weeks, keep)
     return panel.select(
         F.col(spec.entity).cast("long"), F.col(spec.count_name).cast("long"), "weekOf", *spec.flags,
         week_label(F.col("weekOf")).alias("week"), *spec.demographics,

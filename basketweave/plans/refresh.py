@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from basketweave.config import DEFAULT_SPEC, PanelSpec
 from basketweave.functions.columns import is_target
 from basketweave.operators.calendar import day_window_map, lag_window_calendar, week_count
-from basketweave.plans.panel import _expand_weeks, _mask_aggregates, basic_panel_ddl
+from basketweave.plans.panel import expand_weeks, mask_aggregates, basic_panel_ddl
 from basketweave.sources.tables import read_if_written
 
 PANEL_BUCKETS = 64
@@ -154,9 +154,9 @@ class PanelRefresh:
             targets = targets.join(only, s.entity, "left_semi")
         calendar = day_window_map(lag_window_calendar(anchors, s), hi, s).withColumnRenamed("day", "_window_day")
         masks = (targets.join(F.broadcast(calendar), targets[s.day] == calendar["_window_day"])
-                 .groupBy(s.entity).agg(*_mask_aggregates(s, n_weeks)))
+                 .groupBy(s.entity).agg(*mask_aggregates(s, n_weeks)))
         households = counts.join(masks, s.entity, "left")
-        panel = _expand_weeks(households, s, hi, n_weeks, [s.entity, s.count_name])
+        panel = expand_weeks(households, s, hi, n_weeks, [s.entity, s.count_name])
         return panel.select(F.col(s.entity).cast("long"), F.col(s.count_name).cast("long"), "weekOf", *s.flags)
 
     def _bucket(self) -> F.Column:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 
-TABLES = ("purchase_lines", "saved_predictions", "model_specs", "model_terms")
+TABLES = ("purchase_lines", "saved_predictions", "model_specs", "model_terms", "weekly_forecasts")
 
 
 def _value(v):
