@@ -644,3 +644,19 @@ def model_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of saved runs with the difference in accuracy and its 95% interval over resampled households."""
     from basketweave.operators.resample import model_difference_intervals as intervals_of
     return intervals_of(saved_of(spark, data_dir))
+
+
+def kernel_bandwidth_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kernel regression's bandwidths by how well each training household is predicted from all others."""
+    from basketweave.plans.bandwidth import choose_bandwidths
+    labelled, _ = _split_table(_basic(spark, data_dir), lines_of(spark, data_dir), job_dir(spark, "bandwidth"))
+    return choose_bandwidths(labelled.where(F.col("split") == "train"), SPEC.entity, SPEC.label, SPEC.lag_features, SPEC.count_name,
+                             (0.25, 0.5, 1.0, 2.0), (10.0, 50.0, 250.0, 1250.0))
+
+
+def boosted_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of second-order boosted trees fitted on the training households."""
+    from basketweave.plans.tree_nodes import boosted_tree_nodes as nodes_of
+    from basketweave.plans.trees import TREE_FEATURES
+    labelled, _ = _split_table(_enriched(spark, data_dir), lines_of(spark, data_dir), job_dir(spark, "tree_nodes"))
+    return nodes_of(labelled.where(F.col("split") == "train"), SPEC.label, list(TREE_FEATURES))
