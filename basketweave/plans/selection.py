@@ -1,11 +1,8 @@
 """Model selection: stepwise AIC, per-segment models and the pooled comparison.
 
-Every candidate is a full maximum-likelihood fit on Spark (see
-:mod:`basketweave.plans.training`).  All candidates of a search are fitted
-on one persisted frame with the incomplete rows of the whole scope removed
-once, so every AIC refers to the same rows; factor levels are fixed once
-over that frame.  The fits of one step are independent and run as
-concurrent Spark jobs.
+All candidates of a search step are fitted together (see :mod:`basketweave.plans.joint_fits`) on one persisted
+frame, from which the incomplete rows of the whole scope were removed once, so every AIC refers to the same rows.
+Factor levels are fixed once over that frame.  The chosen model is then fitted by itself.
 """
 
 from __future__ import annotations
@@ -18,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.formula import Term
+from basketweave.plans.joint_fits import JointFits
 from basketweave.plans.training import FittedLogit, complete_rows, factor_levels_of, feature_cells, fit_logistic, persist_sized
 
 
@@ -29,8 +27,7 @@ class StepwiseResult:
     levels: dict[str, list[str]]
 
 
-def stepwise_aic(df: DataFrame, label: str, forced, optional,
-                 parallelism: int = 8) -> StepwiseResult:
+def stepwise_aic(df: DataFrame, label: str, forced, optional) -> StepwiseResult:
     """Add or drop one optional term at a time while AIC falls; ``forced`` terms always stay.
 
     Each step fits every single-term move from the current model and takes
@@ -43,31 +40,27 @@ def stepwise_aic(df: DataFrame, label: str, forced, optional,
     rows = persist_sized(feature_cells(complete, label, scope[1:]))
     try:
         levels = {t.column: factor_levels_of(rows, t.column) for t in forced + optional if t.factor}
-        cache: dict[frozenset, FittedLogit] = {}
-
-        def fit(terms: tuple[Term, ...]) -> FittedLogit:
-            key = frozenset(terms)
-            if key not in cache:
-                ordered = tuple(t for t in forced + optional if t in key)
-                cache[key] = fit_logistic(rows, label, ordered, levels, keep_model=False, regroup=False)
-            return cache[key]
-
-        current = forced
-        best = fit(current)
-        trace = [(0, "start", None, best.aic)]
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            for step in count(1):  # AIC falls at every step, so the search ends
-                moves = [("add", t, current + (t,)) for t in optional if t not in current]
-                moves += [("drop", t, tuple(x for x in current if x != t)) for t in current if t in optional]
-                if not moves:
-                    break
-                fits = list(pool.map(lambda m: fit(m[2]), moves))
-                i = min(range(len(moves)), key=lambda j: fits[j].aic)
-                if not fits[i].aic < best.aic:
-                    break
-                action, term, current = moves[i]
-                best = fits[i]
-                trace.append((step, action, term.column, best.aic))
+        fits = JointFits(rows, forced + optional, levels)
+        current, known = forced, {}
+
+        def aics(models: list[tuple[Term, ...]]) -> list[float]:
+            new = {frozenset(m): m for m in models if frozenset(m) not in known}
+            known.update(zip(new, fits.aics(list(new.values()))) if new else ())
+            return [known[frozenset(m)] for m in models]
+
+        best = aics([current])[0]
+        trace = [(0, "start", None, best)]
+        for step in count(1):  # AIC falls at every step, so the search ends
+            moves = [("add", t, current + (t,)) for t in optional if t not in current]
+            moves += [("drop", t, tuple(x for x in current if x != t)) for t in current if t in optional]
+            if not moves:
+                break
+            found = aics([m for _, _, m in moves])
+            i = min(range(len(moves)), key=found.__getitem__)
+            if not found[i] < best:
+                break
+            (action, term, current), best = moves[i], found[i]
+            trace.append((step, action, term.column, best))
         final = fit_logistic(rows, label, tuple(t for t in forced + optional if t in current), levels,
                              regroup=False)
         return StepwiseResult(trace, current, final, levels)
@@ -93,8 +86,7 @@ def _holdout_metrics(test: DataFrame, terms, label: str, rule: float = 0.5):
 
 
 def segmented_models(train: DataFrame, test: DataFrame, label: str, forced, numeric_optional,
-                     factor_optional, presence: str = "marital_status_code", rule: float = 0.5,
-                     parallelism: int = 8) -> list[tuple]:
+                     factor_optional, presence: str = "marital_status_code", rule: float = 0.5) -> list[tuple]:
     """Stepwise models per demographic segment against one pooled model, on holdout rows.
 
     Households with demographics get a search that may also add the
@@ -112,8 +104,7 @@ def segmented_models(train: DataFrame, test: DataFrame, label: str, forced, nume
                 ("pooled", train, numeric)]
     # The three searches are independent; they run side by side as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(searches)) as pool:
-        results = list(pool.map(lambda s: stepwise_aic(s[1], label, forced, s[2], parallelism=parallelism),
-                                searches))
+        results = list(pool.map(lambda s: stepwise_aic(s[1], label, forced, s[2]), searches))
     found = dict(zip([name for name, _, _ in searches], results))
 
     def described(result):

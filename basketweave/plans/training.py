@@ -178,7 +178,7 @@ def fit_logistic(df: DataFrame, label: str, terms, levels=None, max_iter: int =
             F.col("_w") - F.col("_sy") > 0, (F.col("_w") - F.col("_sy")) * F.log1p(-mu)).otherwise(F.lit(0.0))
         stats = (model.copy().setPredictionCol("_mu").transform(data.withColumn("_sy", F.col("_y") * F.col("_w")))
                  .agg(F.sum(loglik).alias("ll"), F.sum("_w").alias("rows"),
-                      Summarizer.variance(F.col("_features")).alias("variance")).first())
+                      *[Summarizer.variance(F.col("_features")).alias("variance")] * bool(inputs)).first())
         rank = design_rank(data, stats["variance"].toArray()) if inputs else 1
     finally:
         if not reuse:

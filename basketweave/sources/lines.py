@@ -33,13 +33,6 @@ LINE_SCHEMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
 ])
 
-# The lines as a loader delivers them to a landing folder: the same columns,
-# with the load time stored without a time zone.
-DELIVERED_LINE_SCHEMA = T.StructType([
-    T.StructField(f.name, T.TimestampNTZType() if f.name == "loaded_at" else f.dataType)
-    for f in LINE_SCHEMA.fields
-])
-
 REQUIRED_LINE_COLUMNS = (
     "household_key", "basket_id", "day", "product_id",
     "commodity_desc", "net_spend_amt", "loy_card_disc",

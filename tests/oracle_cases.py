@@ -2,8 +2,8 @@
 
 from basketweave import jobs
 from basketweave.functions.formula import validate_model_specs_sql
-from basketweave.operators import calendar, evaluate, household, panel_stats, profile, sampling, scoring
-from basketweave.plans import kernel, panel
+from basketweave.operators import calendar, evaluate, household, panel_stats, profile, sampling, scoring, timing
+from basketweave.plans import commodities, forecast_store, kernel, panel
 from basketweave.streaming import jobs as stream_jobs
 
 CASES = {
@@ -60,5 +60,9 @@ CASES = {
     "ingest_lines_stream": (jobs.ingest_lines_stream, stream_jobs.INGEST_LINES_SQL),
     "daily_target_buyers_stream": (jobs.daily_target_buyers_stream, stream_jobs.DAILY_TARGET_BUYERS_SQL),
     "household_activity_stream": (jobs.household_activity_stream, stream_jobs.HOUSEHOLD_ACTIVITY_SQL),
+    "repurchase_timing": (jobs.repurchase_timing, timing.REPURCHASE_TIMING_SQL),
+    "repeat_rate_by_commodity": (jobs.repeat_rate_by_commodity, commodities.REPEAT_RATE_BY_COMMODITY_SQL),
+    "leading_commodities": (jobs.leading_commodities, commodities.LEADING_COMMODITIES_SQL),
+    "update_forecast_store": (jobs.update_forecast_store, forecast_store.UPDATE_FORECAST_STORE_SQL),
     "incremental_panel_refresh": (jobs.incremental_panel_refresh, panel.BASIC_PANEL_SQL),
 }

@@ -73,11 +73,8 @@ def test_the_load_time_filter_reaches_the_scan(spark, small_dir):
     lines = jobs.lines_of(spark, small_dir)
     low, high = lines.agg(F.min(F.unix_micros("loaded_at")), F.max(F.unix_micros("loaded_at"))).first()
     found = loaded_between(lines, low + 1, high)
-    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
-    try:
-        text = plan_text(found)
-    finally:
-        spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "LessThan(loaded_at" in text and "GreaterThanOrEqual(loaded_at" in text
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    pushed = scan.metadata().apply("PushedFilters")  # whole, where a printed plan is cut short
+    assert "LessThan(loaded_at" in pushed and "GreaterThanOrEqual(loaded_at" in pushed
     micros = F.unix_micros("loaded_at")
     assert found.count() == lines.where((micros > low) & (micros < high)).count()

@@ -79,3 +79,16 @@ def test_daily_counts_and_activity_resume_from_checkpoint(spark, small_dir, scra
         F.count("basket_id").alias("numBaskets"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
         F.max(F.when(target, F.col("day"))).alias("last_target_day"))
     assert canonical(activity.toPandas()) == canonical(want.toPandas())
+
+
+def test_load_times_are_utc_in_every_session_zone(spark, small_dir):
+    def loads():
+        found = jobs.ingest_lines_stream(spark, small_dir)
+        return {tuple(r) for r in found.select("row_seq", F.unix_micros("loaded_at")).collect()}
+
+    want = loads()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert loads() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
