@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import hashlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
@@ -17,8 +16,8 @@ from basketweave.llm.transducer import BpeTransducer
 
 #: How text is cut into pieces that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pieces that a worker remembers, and the longest piece worth remembering.
-MAX_PIECES, MAX_PIECE = 500_000, 64
+#: Encoded texts that a worker remembers, and the longest one worth remembering: at most some 100 MB.
+MAX_TEXTS, MAX_TEXT = 500_000, 40
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -27,13 +26,30 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (r[0].split() for r in rows)}
 
 
+class Memory(dict):
+    """Ids of the first texts met, which hold nearly all frequent ones; it starts anew once many others have come."""
+
+    missed = 0
+
+    def keep(self, text: str, ids: bytes) -> bytes:
+        if len(self) < MAX_TEXTS:
+            if len(text) <= MAX_TEXT:
+                self[text] = ids
+        else:
+            self.missed += 1
+            if self.missed > 8 * MAX_TEXTS:
+                self.clear()
+                self.missed = 0
+        return ids
+
+
 class ByteCodec:
     """Encoder and decoder for one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.bytes = {r: t for t, r in ranks.items()}
         self.split = regex.compile(split)
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = Memory()
         self.steps: dict[bytes, dict[int, tuple[str, bytes]]] = {b"": {}}
 
     @cached_property
@@ -49,11 +65,7 @@ class ByteCodec:
         symbols = piece.encode().decode("latin-1")
         whole = self.tokens.get(symbols)
         ids = array("I", [whole] if whole is not None else self.transducer.encode(symbols)).tobytes()
-        if len(piece) <= MAX_PIECE:
-            if len(self.pieces) >= MAX_PIECES:
-                self.pieces.clear()
-            self.pieces[piece] = ids
-        return ids
+        return self.pieces.keep(piece, ids)
 
     def encode(self, text: str) -> array:
         """Token ids of a text."""
@@ -122,11 +134,12 @@ def _codec(vocabulary: tuple, split: str) -> ByteCodec:
     return ByteCodec(dict(vocabulary), split)
 
 
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int], split: str = SPLIT) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int], split: str = SPLIT, decoded: bool = False) -> DataFrame:
     """Per document: doc_id, ids (binary, little-endian unsigned 32-bit), n_tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; a null text counts as empty and has no ids.  Other columns are
-    ignored.  The vocabulary travels once per executor, as a broadcast of its fixed size.
+    ignored.  With ``decoded``, ``text`` is what the ids decode to, worked out in the same step, so that a task needs one
+    worker with one vocabulary.  The vocabulary travels once per executor, as a broadcast of its fixed size.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(ranks.items()))
 
@@ -134,11 +147,14 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], split: str = SPLI
         codec = _codec(vocabulary.value, split)
         for batch in batches:
             ids = [codec.encode(t.as_py() or "") for t in batch.column("text")]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": pa.array([i.tobytes() for i in ids], pa.binary()),
-                                   "n_tokens": pa.array([len(i) for i in ids], pa.int64())})
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.array([i.tobytes() for i in ids], pa.binary()),
+                       "n_tokens": pa.array([len(i) for i in ids], pa.int64())}
+            if decoded:
+                columns["text"] = pa.array(["".join(codec.decode(i)) for i in ids], pa.string())
+            yield pa.record_batch(columns)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id long, ids binary, n_tokens long")
+        encode, "doc_id long, ids binary, n_tokens long" + (", text string" if decoded else ""))
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -152,7 +168,3 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.select("doc_id", "ids", "n_tokens").mapInArrow(decode, "doc_id long, ids binary, n_tokens long, text string")
-
-
-def sha256_hex(data: bytes) -> str:
-    return hashlib.sha256(data).hexdigest()

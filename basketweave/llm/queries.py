@@ -28,7 +28,7 @@ def tokenizer_file(name: str) -> str:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's byte-level token count, and digests of its ids and of the text decoded from them."""
     ranks = bpe.read_ranks(spark, tokenizer_file(RANKS))
-    decoded = bpe.decode_documents(bpe.encode_documents(read(spark, data_dir, "documents"), ranks), ranks)
+    decoded = bpe.encode_documents(read(spark, data_dir, "documents"), ranks, decoded=True)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
 
 

@@ -27,12 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from basketweave.llm.bpe import SPLIT
+from basketweave.llm.bpe import SPLIT, Memory
 
 #: Ids in a block, the percentile that fits a block's width, ids after which a segment ends, and segments in a file.
 BLOCK, PERCENTILE, SEGMENT, SEGMENTS_PER_FILE = 512, 99, 1 << 18, 64
-#: Encoded words that a worker remembers, and the longest one worth remembering.
-MAX_WORDS, MAX_WORD = 500_000, 40
 MAGIC = int.from_bytes(b"TOKFOR01", "little")
 HEADER = 8
 
@@ -53,18 +51,17 @@ class ByteLevelEncoder:
 
     def __init__(self, definition: str, split: str = SPLIT):
         self.model, self.split = Tokenizer.from_str(definition).model, regex.compile(split).findall
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words, self.pieces = Memory(), Memory()
 
     def _piece(self, piece: str) -> bytes:
         ids = array("I", [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(SYMBOLS))]).tobytes()
-        return _remember(self.pieces, piece, ids)
+        return self.pieces.keep(piece, ids)
 
     def _encode(self, text: str) -> bytes:
         return b"".join([self.pieces.get(p) or self._piece(p) for p in self.split(text)])
 
     def _word(self, word: str) -> bytes:
-        return _remember(self.words, word, self._encode(" " + word))
+        return self.words.keep(word, self._encode(" " + word))
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
@@ -81,14 +78,6 @@ class ByteLevelEncoder:
         return self._encode(first) + b"".join([known(w) or self._word(w) for w in words])
 
 
-def _remember(known: dict[str, bytes], text: str, ids: bytes) -> bytes:
-    if len(text) <= MAX_WORD:
-        if len(known) >= MAX_WORDS:
-            known.clear()
-        known[text] = ids
-    return ids
-
-
 def pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
     """Blocks of ``ids``: smallest ids, widths, numbers of exceptions, starts, and the blocks' bytes."""
     count = -(-len(ids) // BLOCK)
