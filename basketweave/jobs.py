@@ -660,3 +660,14 @@ def boosted_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketweave.plans.trees import TREE_FEATURES
     labelled, _ = _split_table(_enriched(spark, data_dir), lines_of(spark, data_dir), job_dir(spark, "tree_nodes"))
     return nodes_of(labelled.where(F.col("split") == "train"), SPEC.label, list(TREE_FEATURES))
+
+
+def rule_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved run's best decision rule for households with and without demographics."""
+    return evaluate.rule_by_segment(saved_of(spark, data_dir), household.demographic_segments(lines_of(spark, data_dir)))
+
+
+def commodity_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a commodity with the commonest one, the text that a target should be matched with."""
+    from basketweave.operators.spellings import commodity_spellings as spellings_of
+    return spellings_of(lines_of(spark, data_dir))

@@ -7,10 +7,11 @@ grouped by a run column; all metrics of a run come from one aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.columns import threshold_class
+from basketweave.operators.running import running_sums
 
 RULE = 0.5
 
@@ -158,25 +159,32 @@ GROUP BY 1, 2
 """
 
 
-def choose_decision_rule(scored: DataFrame) -> DataFrame:
-    """Per run: how well it ranks buyers above others (auc), and the rule with the best F1.
+def _best_rules(scored: DataFrame, by: list[str]) -> DataFrame:
+    """Per group: auc, and decision_rule, f1, precision and recall at the rule with the best F1.
 
-    Rows without probability or outcome are left out, as are runs without both outcomes.  Candidate rules are
-    the run's distinct probabilities; of equally good ones the highest is taken.  Rows are first counted per
-    distinct probability, and running sums over these give every candidate's counts.
+    Rows without probability or outcome are left out, as are groups without both outcomes.  Candidate rules are
+    the group's distinct probabilities; of equally good ones the highest is taken.  Rows are first counted per
+    distinct probability, and running sums over these, which may span tasks, give every candidate's counts.
     """
-    kept = scored.where(F.col("predictions").isNotNull() & F.coalesce(~F.isnan("predictions") & F.col("target").isin(0.0, 1.0), F.lit(False)))
-    cells = kept.groupBy("run_id", "predictions").agg(F.sum("target").alias("yes"), F.sum(1 - F.col("target")).alias("no"))
-    falling = Window.partitionBy("run_id").orderBy(F.desc("predictions"))
-    run = Window.partitionBy("run_id")
-    cells = cells.select("run_id", "predictions", "yes", "no", F.sum("yes").over(falling).alias("tp"), F.sum("no").over(falling).alias("fp"),
-                         F.sum("yes").over(run).alias("buyers"), F.sum("no").over(run).alias("others")).where("buyers > 0 AND others > 0")
+    cells = _usable(scored).groupBy(*by, "predictions").agg(F.sum("target").alias("yes"), F.sum(1 - F.col("target")).alias("no"))
+    counts = running_sums(cells, by, [F.desc("predictions")], {"tp": "yes", "fp": "no"})
+    totals = counts.groupBy(*by).agg(F.sum("yes").alias("buyers"), F.sum("no").alias("others")).where("buyers > 0 AND others > 0")
+    counts = counts.join(F.broadcast(totals), by)  # a row per group
     f1 = 2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("buyers"))
     best = F.max(F.struct(f1.alias("f1"), F.col("predictions").alias("rule"), (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
                           (F.col("tp") / F.col("buyers")).alias("recall")))
     ahead = F.sum(F.col("no") * (F.col("tp") - F.col("yes") / 2) / F.col("buyers") / F.col("others"))
-    return cells.groupBy("run_id").agg(ahead.alias("auc"), best.alias("best")).select(
-        "run_id", "auc", F.col("best.rule").alias("decision_rule"), "best.f1", "best.precision", "best.recall")
+    return counts.groupBy(*by).agg(ahead.alias("auc"), best.alias("best")).select(
+        *by, "auc", F.col("best.rule").alias("decision_rule"), "best.f1", "best.precision", "best.recall")
+
+
+def _usable(scored: DataFrame) -> DataFrame:
+    return scored.where(F.col("predictions").isNotNull() & F.coalesce(~F.isnan("predictions") & F.col("target").isin(0.0, 1.0), F.lit(False)))
+
+
+def choose_decision_rule(scored: DataFrame) -> DataFrame:
+    """Per run: how well it ranks buyers above others (auc), and the rule with the best F1 (see :func:`_best_rules`)."""
+    return _best_rules(scored, ["run_id"])
 
 
 CHOOSE_DECISION_RULE_SQL = """
@@ -192,6 +200,33 @@ FROM b JOIN a USING (run_id) WHERE k = 1
 """
 
 
+def rule_by_segment(scored: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per run and segment: its own best rule, and the share of its buyers that the run's one best rule finds.
+
+    A household missing from ``segments`` counts as without demographics.
+    """
+    by = ["run_id", "has_demographics"]
+    rows = scored.join(segments, "household_key", "left").withColumn("has_demographics", F.coalesce("has_demographics", F.lit(False)))
+    common = choose_decision_rule(scored).select("run_id", F.col("decision_rule").alias("common"))
+    buyers = _usable(rows).where("target = 1").join(F.broadcast(common), "run_id")  # a row per run
+    found = buyers.groupBy(*by).agg(F.avg((F.col("predictions") >= F.col("common")).cast("int")).alias("common_recall"))
+    return _best_rules(rows, by).join(found, by).select(*by, "decision_rule", "f1", "precision", "recall", "common_recall")
+
+
+RULE_BY_SEGMENT_SQL = """
+WITH k AS (""" + CHOOSE_DECISION_RULE_SQL + """),
+g AS (SELECT household_key, bool_or(marital_status_code IS NOT NULL) AS d FROM purchase_lines GROUP BY 1),
+s AS (SELECT run_id, coalesce(d, false) AS d, predictions AS p, target AS y FROM saved_predictions LEFT JOIN g USING (household_key)
+      WHERE predictions IS NOT NULL AND NOT isnan(predictions) AND target IN (0, 1)),
+r AS (SELECT c.run_id, c.d, c.p, sum((s.p >= c.p AND y = 1)::INT) AS tp, sum((s.p >= c.p AND y = 0)::INT) AS fp, sum(y) AS n, count(*) - sum(y) AS o
+      FROM (SELECT DISTINCT run_id, d, p FROM s) c JOIN s USING (run_id, d) GROUP BY 1, 2, 3),
+b AS (SELECT *, 2.0 * tp / (tp + fp + n) AS f1, row_number() OVER (PARTITION BY run_id, d ORDER BY 2.0 * tp / (tp + fp + n) DESC, p DESC) AS i FROM r WHERE n > 0 AND o > 0),
+c AS (SELECT run_id, d, avg((p >= decision_rule)::INT) AS common_recall FROM s JOIN k USING (run_id) WHERE y = 1 GROUP BY 1, 2)
+SELECT run_id, d AS has_demographics, p AS decision_rule, f1, tp::DOUBLE / (tp + fp) AS precision, tp::DOUBLE / n AS recall, common_recall
+FROM b JOIN c USING (run_id, d) WHERE i = 1
+"""
+
+
 def equal_width_histogram(df: DataFrame, group: str, value: str, bins: int = 30) -> DataFrame:
     """Counts in ``bins`` equal-width bins between each group's min and max of ``value``.
 

@@ -8,6 +8,7 @@ from basketweave.streaming import jobs as stream_jobs
 
 CASES = {
     "choose_decision_rule": (jobs.choose_decision_rule, evaluate.CHOOSE_DECISION_RULE_SQL),
+    "rule_by_segment": (jobs.rule_by_segment, evaluate.RULE_BY_SEGMENT_SQL),
     "read_transactions": (jobs.read_transactions, profile.READ_TRANSACTIONS_SQL),
     "flag_target_lines": (jobs.flag_target_lines, profile.FLAG_TARGET_LINES_SQL),
     "filter_day_range": (jobs.filter_day_range, profile.FILTER_DAY_RANGE_SQL),
