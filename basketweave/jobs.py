@@ -671,3 +671,12 @@ def commodity_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a commodity with the commonest one, the text that a target should be matched with."""
     from basketweave.operators.spellings import commodity_spellings as spellings_of
     return spellings_of(lines_of(spark, data_dir))
+
+
+def retrain_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every stored formula refitted on past weeks and tested on the latest one; the best is promoted."""
+    from basketweave.plans.retrain import retrain_models as retrain
+    lines, folder = lines_of(spark, data_dir), job_dir(spark, "retrain")
+    panel = point_in_time_panel(spark, data_dir, os.path.join(folder, "history")).join(household.first_demographics(lines), SPEC.entity, "left")
+    formulas = {r["model_id"]: r["formula"] for r in specs_of(spark, data_dir).select("model_id", "formula").collect()}
+    return retrain(_write_and_read(panel, os.path.join(folder, "panel")), formulas, model_dir or os.path.join(folder, "models"))

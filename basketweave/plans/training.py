@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketweave.functions.formula import Formula, Term, parse_formula, validate_formula
@@ -53,8 +53,8 @@ class InvalidSpecError(ValueError):
     """A model formula that cannot be fitted on the panel."""
 
 
-def complete_rows(df: DataFrame, columns) -> DataFrame:
-    """Rows with no null (or NaN) in ``columns``."""
+def is_complete(df: DataFrame, columns) -> Column:
+    """True for rows with no null (or NaN) in ``columns``."""
     cond = F.lit(True)
     types = dict(df.dtypes)
     for c in columns:
@@ -62,7 +62,12 @@ def complete_rows(df: DataFrame, columns) -> DataFrame:
         if types.get(c) in ("double", "float"):
             ok = ok & ~F.isnan(F.col(c))
         cond = cond & ok
-    return df.where(cond)
+    return cond
+
+
+def complete_rows(df: DataFrame, columns) -> DataFrame:
+    """Rows with no null (or NaN) in ``columns``."""
+    return df.where(is_complete(df, columns))
 
 
 def factor_levels_of(df: DataFrame, column: str) -> list[str]:
