@@ -70,7 +70,7 @@ def test_the_latest_week_alone_is_built(spark, small_dir):
 
 
 def test_the_load_time_filter_reaches_the_scan(spark, small_dir):
-    lines = jobs.lines_of(spark, small_dir)
+    lines = jobs.lines_of(spark, small_dir).unpersist()  # other tests keep the same lines in memory, which hides the scan
     low, high = lines.agg(F.min(F.unix_micros("loaded_at")), F.max(F.unix_micros("loaded_at"))).first()
     found = loaded_between(lines, low + 1, high)
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
