@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 from basketweave.llm.words import mix, run_hashes, run_starts, word_hashes
 
+#: Texts whose words are hashed at once.
+TOGETHER = 500
 RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -93,8 +97,9 @@ def collapse_runs(docs: DataFrame, least: int = 24, repeats: int = 3) -> DataFra
     def collapse(batches):
         for batch in batches:
             texts = [t.as_py() or b"" for t in batch.column("text")]
+            repeats_words = chain.from_iterable(_repeating(texts[i:i + TOGETHER], least - least // repeats) for i in range(0, len(texts), TOGETHER))
             counts, runs, kept = [], [], []
-            for text, repeating in zip(texts, _repeating(texts, least - least // repeats)):
+            for text, repeating in zip(texts, repeats_words):
                 words = text.split()
                 found = find_runs(pa.array(words, pa.binary()).dictionary_encode().indices.to_numpy(), least, repeats) if repeating else []
                 counts.append(len(words))
