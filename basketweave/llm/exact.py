@@ -13,7 +13,9 @@ from basketweave.session import job_dir
 #: Entries a bucket may hold before it is split, and the deepest directory (2^20 slots).
 BUCKET_ENTRIES, MAX_DEPTH = 50_000, 20
 #: Bytes of distinct texts that a task holds while it folds copies together.
-FOLD_BYTES = 32_000_000
+FOLD_BYTES = 8_000_000
+#: Rows turned into Python objects at a time.
+ROWS = 500
 
 
 class Directory:
@@ -73,6 +75,12 @@ def build_directory(hashes: DataFrame, capacity: int = BUCKET_ENTRIES) -> Direct
     return directory
 
 
+def _rows(batch: pa.RecordBatch):
+    """(h, text, first_id, n) of each row."""
+    for at in range(0, batch.num_rows, ROWS):
+        yield from zip(*(batch.column(c).slice(at, ROWS).to_pylist() for c in ("h", "text", "first_id", "n")))
+
+
 def _fold(batches):
     """Copies within a task as one entry, so that a text in a third of all rows is sent once a task, not once a row."""
     held: dict[tuple, list] = {}
@@ -85,7 +93,7 @@ def _fold(batches):
                                 "n": pa.array([held[k][1] for k in keys], pa.int64())})
 
     for batch in batches:
-        for h, text, first, n in zip(*(batch.column(c).to_pylist() for c in ("h", "text", "first_id", "n"))):
+        for h, text, first, n in _rows(batch):
             entry = held.get((h, text))
             if entry is None:
                 held[h, text] = [first, n]
@@ -111,7 +119,7 @@ def _chain(batches):
 
     for batch in batches:
         out = []
-        for h, text, first, n in zip(*(batch.column(c).to_pylist() for c in ("h", "text", "first_id", "n"))):
+        for h, text, first, n in _rows(batch):
             if h != current:
                 out += resolved()
                 current, chain = h, []

@@ -16,8 +16,10 @@ from basketweave.llm.words import mix, run_hashes, run_starts, word_hashes
 from basketweave.session import job_dir
 
 SHINGLE, PERCENT = 4, 85
-#: Sets that one task compares at a time.
-BLOCK = 500
+#: Sets that one task compares at a time, and shingles they have together, about.
+BLOCK, BLOCK_SHINGLES = 500, 500_000
+#: Spare parts of a set for each part that may differ, and times that a set is dealt into parts at most.
+SPARE, DEALINGS = 0.2, 3
 
 
 def shingle_sets(texts: list[str | None], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,38 +46,53 @@ def _levels(sizes: np.ndarray) -> np.ndarray:
 def signatures(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Keys of which two sets have several in common if their similarity reaches ``percent``.
 
-    Returns the keys, their sets, their batches (a set's keys of one level), and how many keys of its batch a set has in common
-    with any similar set at least.
+    Returns the keys, their sets, their batches (a set's keys of one level and dealing), and how many keys of its batch
+    a set has in common with any similar set at least, unless the two meet in another batch.
 
     Two such sets differ in at most d elements, where d follows from the smaller one's size.  Elements are
-    dealt by hash into more than d parts, so some part is the same in both; a key is the hash of a part.
-    The number of parts depends on the size's level, and a set also writes keys for the level below if a
-    partner may lie there.  Spare parts make sure that an equal part with elements exists, except in sets
-    where nearly all parts are empty: these write keys for empty parts too.
+    dealt by hash into more than d parts, so some parts are the same in both; a key is the hash of a part with elements.
+    The number of parts depends on the size's level, and a set writes keys for all levels where a partner may lie.
+    Two similar sets without a key in common agree in empty parts only, so both have as many of those as there are spare
+    parts.  Such sets are dealt again by another hash.  The few that stay so each time write their first elements in
+    hash order, so many that two similar sets have one in common.
     """
     own, least = _levels(sizes), _levels(np.ceil(sizes * percent / 100))
     first = np.cumsum(sizes) - sizes
     keys, owners, batches, needs, batch = [], [], [], [], 0
-    for level in np.unique(np.concatenate([own[sizes > 0], least[sizes > 0]])).tolist():
-        sets = np.flatnonzero((sizes > 0) & ((own == level) | (least == level)))
+
+    def places(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.repeat(first[sets] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+    def add(found: np.ndarray, holders: np.ndarray, sets: np.ndarray, common: np.ndarray, label: int) -> None:
+        nonlocal batch
+        keys.append(mix(found ^ mix(np.array([label], np.uint64))))
+        owners.append(sets[holders])
+        batches.append(batch + holders)
+        needs.append(common[holders])
+        batch += len(sets)
+
+    for level in range(int(own.max(initial=-1)) + 1):
+        sets = np.flatnonzero((sizes > 0) & (least <= level) & (level <= own))
         differ = int(1.5 ** level + 1e-6) * (100 - percent) // percent
-        spare = 1 + ceil(0.15 * (differ + 1)) if differ else 1
+        spare = 1 + ceil(SPARE * (differ + 1)) if differ else 1
         parts = differ + spare
-        n = sizes[sets]
-        at = np.repeat(first[sets] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        spread = mix(elements[at] + np.uint64(level))
-        cell = np.repeat(np.arange(len(sets)) * parts, n) + ((spread >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)).astype(np.int64)
-        total = np.zeros(len(sets) * parts, np.uint64)
-        np.add.at(total, cell, mix(spread))
-        filled = np.bincount(cell, minlength=len(total)) > 0
-        empty = (~filled).reshape(len(sets), parts).sum(1)
-        scarce = empty >= spare
-        use = np.flatnonzero(filled | np.repeat(scarce, parts))
-        keys.append(mix(total[use] ^ mix((use % parts).astype(np.uint64) + np.uint64(level << 32))))
-        owners.append(sets[use // parts])
-        batches.append(batch + use // parts)
-        needs.append(np.maximum(spare - empty, 1)[use // parts])
-        batch += len(sets)
+        for dealing in range(DEALINGS):
+            if not len(sets):
+                break
+            label = (level * (DEALINGS + 1) + dealing) << 32
+            spread = mix(elements[places(sets, sizes[sets])] + np.uint64(label))
+            cell = np.repeat(np.arange(len(sets)) * parts, sizes[sets]) + ((spread >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)).astype(np.int64)
+            total = np.zeros(len(sets) * parts, np.uint64)
+            np.add.at(total, cell, mix(spread))
+            filled = np.bincount(cell, minlength=len(total)) > 0
+            empty = (~filled).reshape(len(sets), parts).sum(1)
+            use = np.flatnonzero(filled)
+            add(total[use] ^ mix((use % parts).astype(np.uint64)), use // parts, sets, np.maximum(spare - empty, 1), label)
+            sets = sets[empty >= spare]
+        if len(sets):
+            leading = sizes[sets] - -(-sizes[sets] * percent // 100) + 1
+            add(elements[places(sets, leading)], np.repeat(np.arange(len(sets)), leading), sets, np.ones(len(sets), np.int64),
+                (level * (DEALINGS + 1) + DEALINGS) << 32)
     if not keys:
         return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3
     return tuple(np.concatenate(x) for x in (keys, owners, batches, needs))
@@ -99,7 +116,7 @@ def join_similar(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT)
     whose component is null unless linked to one that has an id.
 
     Equal sets count as one node from the start.  Nodes that share a signature meet in one group; groups are cut into blocks
-    that all hold the group's smallest node, and each block is searched by T-occurrence.  What a block
+    of bounded size that all hold the group's smallest node, and each block is searched by T-occurrence.  What a block
     leaves unconnected to the group's smallest node is then searched for in the group's other blocks, so no
     link between different sets is lost and no list of all pairs is made.
     """
@@ -133,15 +150,16 @@ def join_similar(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT)
         describe, "doc_id long, n_shingles long, node long, keys array<long>, shingles binary").write.parquet(f"{folder}/sets")
     described = spark.read.parquet(f"{folder}/sets")
 
-    keyed = described.select("node", F.explode("keys").alias("key"))
+    keyed = described.select("node", "n_shingles", F.explode("keys").alias("key"))
     groups = keyed.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
-    keyed.join(groups, "key").select("head", "node").distinct().write.parquet(f"{folder}/heads")
+    keyed.join(groups, "key").select("head", "node", "n_shingles").distinct().write.parquet(f"{folder}/heads")
     members = spark.read.parquet(f"{folder}/heads")
     # Variants of one text meet under several heads; taking the smallest head two steps away brings them together.
     nearest = members.groupBy("node").agg(F.min("head").alias("near"))
     merged = members.join(nearest, "node").groupBy("head").agg(F.min("near").alias("group"))
-    members = members.join(merged, "head").select("group", "node").distinct()
-    blocks = members.groupBy("group").agg(F.min("node").alias("head"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = members.join(merged, "head").select("group", "node", "n_shingles").distinct()
+    in_blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    blocks = members.groupBy("group").agg(F.min("node").alias("head"), in_blocks.alias("blocks"))
     members = members.join(blocks, "group").withColumn(
         "block", F.explode(F.when(F.col("node") == F.col("head"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
             F.array(F.pmod(F.xxhash64("node"), "blocks").cast("int")))))
@@ -167,8 +185,9 @@ def join_similar(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT)
 
     # Nodes of large groups that their own block didn't connect with the head, against the other blocks.
     loose = links.where("group is not null").select("group", F.col("u").alias("node"))
-    parties = loose.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parties"))
-    probes = (members.join(loose, ["group", "node"]).join(parties, "group")
+    loose = members.join(loose, ["group", "node"])
+    parties = loose.groupBy("group").agg(in_blocks.alias("parties"))
+    probes = (loose.join(parties, "group")
               .withColumn("party", F.pmod(F.xxhash64("node", F.lit(1)), "parties").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("other <> block")
               .select("group", F.col("other").alias("block"), "party", "node", "shingles", F.lit(True).alias("probe")))
