@@ -176,28 +176,29 @@ def join_similar(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT)
             joined.join(i, j)
         roots = joined.roots()
         loose = np.flatnonzero(roots != roots[np.searchsorted(nodes, head)]) if rows["blocks"][0].as_py() > 1 else []
-        found, rest = _link_table(nodes, links), _link_table(nodes, [(i, i) for i in loose])
+        found, rest = _link_table(nodes, links), _link_table(nodes, [(i, roots[i]) for i in loose])
         return pa.table({k: pa.chunked_array([found[k], rest[k]]) for k in found} | {
             "group": pa.array([None] * len(links) + [group] * len(loose), pa.int64())})
 
     members.groupBy("group", "block").applyInArrow(link, "u long, v long, group long").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
-    # Nodes of large groups that their own block didn't connect with the head, against the other blocks.
-    loose = links.where("group is not null").select("group", F.col("u").alias("node"))
-    loose = members.join(loose, ["group", "node"])
+    # Nodes of large groups that their own block didn't connect with the head, against the other blocks.  What a block
+    # has connected (nodes of one root) needs a single link to another block's nodes.
+    roots = links.where("group is not null").select("group", F.col("u").alias("node"), F.col("v").alias("root"))
+    loose = members.join(roots, ["group", "node"])
     parties = loose.groupBy("group").agg(in_blocks.alias("parties"))
     probes = (loose.join(parties, "group")
               .withColumn("party", F.pmod(F.xxhash64("node", F.lit(1)), "parties").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("other <> block")
-              .select("group", F.col("other").alias("block"), "party", "node", "shingles", F.lit(True).alias("probe")))
-    targets = members.join(parties, "group").select(
-        "group", "block", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party"), "node", "shingles", F.lit(False).alias("probe"))
+              .select("group", F.col("other").alias("block"), "party", "node", "root", "shingles", F.lit(True).alias("probe")))
+    targets = members.join(parties, "group").join(roots, ["group", "node"], "left").withColumn("root", F.coalesce("root", "head")).select(
+        "group", "block", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party"), "node", "root", "shingles", F.lit(False).alias("probe"))
 
     def cross(rows):
         rows = rows.sort_by([("probe", "descending"), ("node", "ascending")])
         count = sum(rows["probe"].to_pylist())
-        found = spanning_links(_sets(rows), percent, count) if 0 < count < rows.num_rows else []
+        found = spanning_links(_sets(rows), percent, count, rows["root"].to_numpy()) if 0 < count < rows.num_rows else []
         return pa.table(_link_table(rows["node"].to_numpy(), found))
 
     crossed = probes.unionByName(targets).groupBy("group", "block", "party").applyInArrow(cross, "u long, v long")

@@ -67,12 +67,16 @@ class InvertedLists:
                     yield i
 
 
-def spanning_links(sets: list[np.ndarray], percent: int, probes: int | None = None) -> list[tuple[int, int]]:
+def spanning_links(sets: list[np.ndarray], percent: int, probes: int | None = None, known: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all sets which chains of similar pairs connect, without listing every pair.
 
-    With ``probes``, only the first so many sets are searched for among the others.
+    With ``probes``, only the first so many sets are searched for among the others.  Sets of equal ``known`` labels
+    count as connected from the start.
     """
     lists, groups, links = InvertedLists(sets), Groups(len(sets)), []
+    if known is not None:
+        _, first, label = np.unique(known, return_index=True, return_inverse=True)
+        groups.parent = first[label]
     for i in range(len(sets) if probes is None else probes):
         other = groups.roots() != groups.find(i)
         if probes is not None:
