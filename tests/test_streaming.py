@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from basketweave import jobs
+from basketweave.sources.lines import conform_lines
 from basketweave.streaming import jobs as streams
 from tests.compare import canonical
 
@@ -92,3 +93,21 @@ def test_load_times_are_utc_in_every_session_zone(spark, small_dir):
         assert loads() == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def folder_of_lines(spark, scratch_dir):
+    """Lines made up for the test, in a table that is a folder of two files; the last copies the first."""
+    i = F.col("id") % 39
+    lines = conform_lines(spark.range(40).select(
+        (i % 5).alias("household_key"), F.when(i % 4 > 0, i).alias("basket_id"), (i % 7).alias("day"), i.alias("product_id"),
+        F.when(i % 3 == 0, "EGGS").otherwise("BREAD").alias("commodity_desc"), (i / 2).alias("net_spend_amt"), F.lit(0.0).alias("loy_card_disc"),
+        i.alias("row_seq"), F.timestamp_seconds(i * 86400).alias("loaded_at")))
+    lines.repartition(2).write.parquet(os.path.join(scratch_dir, "purchase_lines.parquet"))
+    return lines
+
+
+def test_daily_counts_read_a_table_of_several_files(spark, scratch_dir):
+    lines = folder_of_lines(spark, scratch_dir)
+    want = lines.groupBy("day").agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("basket_id").alias("baskets"),
+                                    F.count_distinct(F.when(F.col("commodity_desc") == "EGGS", F.col("household_key"))).alias("target_households"))
+    assert canonical(jobs.daily_target_buyers_stream(spark, scratch_dir).toPandas()) == canonical(want.toPandas())
