@@ -111,3 +111,11 @@ def test_daily_counts_read_a_table_of_several_files(spark, scratch_dir):
     want = lines.groupBy("day").agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("basket_id").alias("baskets"),
                                     F.count_distinct(F.when(F.col("commodity_desc") == "EGGS", F.col("household_key"))).alias("target_households"))
     assert canonical(jobs.daily_target_buyers_stream(spark, scratch_dir).toPandas()) == canonical(want.toPandas())
+
+
+def test_household_activity_reads_a_table_of_several_files(spark, scratch_dir):
+    lines = folder_of_lines(spark, scratch_dir)
+    want = lines.groupBy("household_key").agg(
+        F.count("basket_id").alias("numBaskets"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.max(F.when(F.col("commodity_desc") == "EGGS", F.col("day"))).alias("last_target_day"))
+    assert canonical(jobs.household_activity_stream(spark, scratch_dir).toPandas()) == canonical(want.toPandas())
