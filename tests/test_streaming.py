@@ -119,3 +119,9 @@ def test_household_activity_reads_a_table_of_several_files(spark, scratch_dir):
         F.count("basket_id").alias("numBaskets"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
         F.max(F.when(F.col("commodity_desc") == "EGGS", F.col("day"))).alias("last_target_day"))
     assert canonical(jobs.household_activity_stream(spark, scratch_dir).toPandas()) == canonical(want.toPandas())
+
+
+def test_ingest_reads_a_table_of_several_files(spark, scratch_dir):
+    lines = folder_of_lines(spark, scratch_dir)
+    got = jobs.ingest_lines_stream(spark, scratch_dir)
+    assert canonical(got.toPandas()) == canonical(lines.dropDuplicates(["row_seq"]).toPandas())
