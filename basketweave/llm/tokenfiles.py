@@ -38,6 +38,7 @@ HEADER = 8
 #: Byte-level models write a byte that prints as itself as that character, and the others in order as those from U+0100 on.
 _PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 SYMBOLS = {b: 0x100 + i for i, b in enumerate(sorted(set(range(256)) - _PRINTED))}
+SPACE = chr(SYMBOLS[0x20])
 #: A space after which white space goes on.
 _WIDE = re.compile(r" (?:\s|$)")
 
@@ -53,15 +54,19 @@ class ByteLevelEncoder:
         self.model, self.split = Tokenizer.from_str(definition).model, regex.compile(split).findall
         self.words, self.pieces = Memory(), Memory()
 
-    def _piece(self, piece: str) -> bytes:
-        ids = array("I", [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(SYMBOLS))]).tobytes()
-        return self.pieces.keep(piece, ids)
+    def _ids(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():  # of these characters only the space has another symbol
+            symbols = piece.replace(" ", SPACE)
+        else:
+            symbols = piece.encode().decode("latin-1").translate(SYMBOLS)
+        return array("I", [t.id for t in self.model.tokenize(symbols)]).tobytes()
 
     def _encode(self, text: str) -> bytes:
-        return b"".join([self.pieces.get(p) or self._piece(p) for p in self.split(text)])
+        return b"".join([self.pieces.get(p) or self.pieces.keep(p, self._ids(p)) for p in self.split(text)])
 
     def _word(self, word: str) -> bytes:
-        return self.words.keep(word, self._encode(" " + word))
+        # Letters alone are one piece with the space before them.
+        return self.words.keep(word, self._ids(" " + word) if word.isalpha() else self._encode(" " + word))
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""

@@ -40,6 +40,13 @@ def test_token_files_hold_what_the_library_gives(spark, definition, scratch_dir)
     assert found == Counter((d, (*library.encode(t or "", add_special_tokens=False).ids, 0)) for d, t, _ in rows)
 
 
+def test_words_of_letters_are_encoded_like_any_text(definition):
+    text = "Plain words, naïve ÇA 漢字 ʰ ªb ǅ e\u0301 กำ 12 ½ don't x's _a a\nb  c\td \x7f é"
+    encoder, library = tokenfiles.ByteLevelEncoder(definition), Tokenizer.from_str(definition)
+    for _ in range(2):  # at first, and from memory
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents_give_no_tokens(spark, definition, scratch_dir):
     tokenfiles.write_token_files(spark.createDataFrame([], "doc_id long, text string"), definition, f"{scratch_dir}/none")
     assert tokenfiles.read_token_files(spark, f"{scratch_dir}/none").count() == 0
